@@ -58,6 +58,18 @@ def verdict(p: Column) -> Column:
     )
 
 
+def with_route(df: DataFrame, p: Column) -> DataFrame:
+    """First-stage routing: below 0.20 the mail leaves as legitimate with its risk; else it continues."""
+    s1 = risk_score(p)
+    screened = p < SCREEN_THRESHOLD
+    return (
+        df.withColumn("route", F.when(screened, F.lit("screened_out")).otherwise(F.lit("continue")))
+        .withColumn("stage1_score", s1)
+        .withColumn("verdict", F.when(screened, F.lit("legitimate")))
+        .withColumn("risk_score", F.when(screened, s1))
+    )
+
+
 def report_threshold(model: Column) -> Column:
     return F.when(model == "stage1_v3", F.lit(STAGE1_REPORT_THRESHOLD)).otherwise(F.lit(DEFAULT_REPORT_THRESHOLD))
 
