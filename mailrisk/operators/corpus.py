@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -218,13 +219,16 @@ def _fingerprint(df: DataFrame):
 def write_verified(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write corpus-shaped rows as Parquet, reread them and check they are the rows produced.
 
-    The produced side is measured with an ``Observation`` during the write itself,
-    so the check costs one extra scan of the written files, not a recomputation.
+    The rows are persisted (memory, then disk) so the fingerprint of the produced
+    rows and the write share one computation; the check rereads only the files.
     """
     path = path or new_work_path(spark, name)
-    obs = Observation(f"{name}_written")
-    df.select(*CORPUS_COLUMNS).observe(obs, *_fingerprint(df)).write.mode("errorifexists").parquet(path)
-    written = obs.get
+    rows = df.select(*CORPUS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = rows.agg(*_fingerprint(rows)).first().asDict()
+        rows.write.mode("errorifexists").parquet(path)
+    finally:
+        rows.unpersist()
     back = spark.read.parquet(path)
     reread = back.agg(*_fingerprint(back)).first().asDict()
     for key in ("rows", "hash", "phishing", "legitimate"):
