@@ -240,19 +240,19 @@ class MetaModel:
         return rows.withColumn("features", array_to_vector(F.array(*z)))
 
     def score(self, rows: DataFrame, key: str = "email_id") -> DataFrame:
-        """(key, score) from a ``meta`` array<double> column."""
+        """(key, score) from a ``meta`` array<double> column; all folds in one pass."""
         out = rows.select(key, "meta")
-        parts = []
         for i, (means, stds, lr, iso) in enumerate(self.folds):
-            scaled = self._scaled(out.select(key, "meta"), means, stds)
-            p = lr.transform(scaled).select(key, _phish_probability().alias("p"))
-            iso_in = p.select(key, F.col("p").alias("x"))
-            iso2 = iso.copy().setFeaturesCol("x").setPredictionCol(f"s{i}")
-            parts.append(iso2.transform(iso_in).select(key, f"s{i}"))
-        joined = parts[0]
-        for p in parts[1:]:
-            joined = joined.join(p, key)
-        return joined.select(key, (sum(F.col(f"s{i}") for i in range(len(parts))) / len(parts)).alias("score"))
+            z = [
+                F.when(F.lit(s) > 0, (F.col("meta")[j] - F.lit(m)) / F.lit(s)).otherwise(F.lit(0.0))
+                for j, (m, s) in enumerate(zip(means, stds))
+            ]
+            out = out.withColumn(f"f{i}", array_to_vector(F.array(*z)))
+            lr_i = lr.copy().setFeaturesCol(f"f{i}").setRawPredictionCol(f"raw{i}").setProbabilityCol(f"prob{i}")
+            out = lr_i.setPredictionCol(f"pred{i}").transform(out).withColumn(f"x{i}", _phish_probability(f"prob{i}"))
+            out = iso.copy().setFeaturesCol(f"x{i}").setPredictionCol(f"s{i}").transform(out)
+        n = len(self.folds)
+        return out.select(key, (sum(F.col(f"s{i}") for i in range(n)) / n).alias("score"))
 
     def save(self, path: str) -> None:
         params = []
