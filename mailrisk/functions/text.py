@@ -26,14 +26,15 @@ NON_WHITESPACE_RUN = f"[^{WHITESPACE_CLASS}]+"
 
 # Markup that contributes no visible text, matched left to right like an HTML
 # tokenizer: comments, script and style elements with their content,
-# declarations, processing instructions, then start and end tags. Attribute
-# values in quotes may hold '>'. A '<' that opens none of these stays text.
+# declarations, processing instructions, then start and end tags. An attribute
+# value quoted right after '=' may hold '>'; a stray quote elsewhere in a tag is
+# an ordinary character. A '<' that opens none of these stays text.
 MARKUP_PATTERN = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\z)"
+    r"|<(script|style)\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*>.*?(?:</\1\s*>|\z)"
     r"|<![^>]*>"
     r"|<\?[^>]*>"
-    r"|</?[a-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"|</?[a-z](?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*>"
 )
 
 # A character reference: decimal, hexadecimal or named, ended by ';'.

@@ -86,8 +86,8 @@ def known_link(brands: tuple):
 
 # Anchors with an href attribute: group 2/3/4 hold the href, group 5 the inner HTML.
 ANCHOR_PATTERN = (
-    r"(?is)<a\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*?\bhref\s*=\s*(\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
-    r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(.*?)</a\s*>"
+    r"(?is)<a\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*?\bhref\s*=\s*(\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
+    r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*>(.*?)</a\s*>"
 )
 
 
