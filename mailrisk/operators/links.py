@@ -19,6 +19,7 @@ from mailrisk.functions.sql import Stages
 from mailrisk.functions import urls as U
 from mailrisk.functions.similarity import LOOKALIKE_THRESHOLD, best_lookalike
 from mailrisk.functions.text import WHITESPACE_CLASS, decode_entities, with_visible_text
+from mailrisk.session import materialize
 
 
 LINK_FIELDS = (
@@ -63,7 +64,10 @@ def lookalike_scores(domains: DataFrame, brands: tuple, domain_col: str = "domai
     # Empty and null labels are dropped on the UDF's output: a filter on the
     # derived domain itself would be pushed down and inlined into the link parser.
     distinct = domains.select(F.col(domain_col).alias("domain")).distinct()
-    scored = distinct.select("domain", score("domain").alias("s"))
+    # The similarity search is CPU-bound Python: spread distinct labels over all
+    # task slots rather than the few partitions their small size would get.
+    slots = domains.sparkSession.sparkContext.defaultParallelism
+    scored = distinct.repartition(slots, "domain").select("domain", score("domain").alias("s"))
     return scored.where(F.col("s.score").isNotNull()).select("domain", "s.score", "s.best_brand")
 
 
@@ -179,7 +183,9 @@ def url_features(
     """
     keys = list(key_cols)
     carry = list(carry)
-    base = mail.select(*keys, *carry, text_col)
+    # The cleaned text feeds three branches (links, lookalikes, anchors): it is
+    # computed once and cut from its lineage instead of being re-cleaned per branch.
+    base = materialize(mail.select(*keys, *carry, text_col))
     links = link_rows(base, text_col, keys, rules)
     if lookalikes is None:
         lookalikes = lookalike_scores(links.select("domain"), brands)

@@ -21,7 +21,7 @@ from mailrisk.operators import models as ML
 from mailrisk.operators import sampling, terms
 from mailrisk.plans.link_jobs import brands_of, rules_of
 from mailrisk.plans.score_jobs import write_json_report
-from mailrisk.session import new_work_path
+from mailrisk.session import new_work_path, path_exists
 from mailrisk.sources import read_table
 
 log = logging.getLogger("mailrisk")
@@ -344,7 +344,7 @@ def _diff(a: DataFrame, b: DataFrame) -> tuple:
 
 def load_models(spark: SparkSession, path: str) -> tuple:
     """Load the three saved models from ``path``; name every missing one."""
-    missing = [m for m in ("text", "url", "meta") if not os.path.exists(os.path.join(path, m))]
+    missing = [m for m in ("text", "url", "meta") if not path_exists(spark, os.path.join(path, m))]
     if missing:
         raise FileNotFoundError(f"missing models in {path}: {', '.join(missing)}")
     return (ML.TextModel.load(spark, os.path.join(path, "text")), ML.UrlModel.load(spark, os.path.join(path, "url")),
