@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +21,25 @@ def composed_mail(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     return C.with_composed(C.landed_mail(read_table(spark, folder, "mail_raw")).select(*cols))
 
 
+_REFERENCE: dict = {}
+
+
+def _reference(spark: SparkSession, folder: str, what: str, load):
+    # The reference tables are small and fixed; read each once per application and folder.
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), what)
+    if key not in _REFERENCE:
+        _REFERENCE[key] = load()
+    return _REFERENCE[key]
+
+
 def rules_of(spark: SparkSession, folder: str):
-    return load_suffix_rules(read_table(spark, folder, "suffix_rules"))
+    """ICANN public-suffix rules of the folder's suffix table."""
+    return _reference(spark, folder, "rules", lambda: load_suffix_rules(read_table(spark, folder, "suffix_rules")))
 
 
 def brands_of(spark: SparkSession, folder: str):
-    return load_brands(read_table(spark, folder, "brand_list"))
+    """Brand labels of the folder's brand table."""
+    return _reference(spark, folder, "brands", lambda: load_brands(read_table(spark, folder, "brand_list")))
 
 
 def mail_links(spark: SparkSession, folder: str, extra=()) -> DataFrame:

@@ -61,16 +61,18 @@ def stage1_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explanations(spark: SparkSession, folder: str) -> DataFrame:
-    """Ordered reasons for each mail with a current cascade score that passed the guards."""
+    """Ordered reasons for each mail with a current cascade score that passed the guards.
+
+    Mail without a current cascade score is dropped before any signal work.
+    """
     from mailrisk.plans.link_jobs import composed_mail
 
-    mail = K.with_guard(composed_mail(spark, folder), "text")
+    s2 = latest(spark, folder).where((F.col("model") == "cascade_v2") & F.col("score").isNotNull()).select("msg_id", "score")
+    mail = K.with_guard(composed_mail(spark, folder).join(s2, "msg_id"), "text").where(F.col("guard") == "pass")
     mail = S.with_text_features(mail, "raw")
-    cols = ["guard", *S.TEXT_FEATURE_COLUMNS]
+    cols = ["score", *S.TEXT_FEATURE_COLUMNS]
     feats = L.url_features(mail, ["msg_id"], "text", rules_of(spark, folder), brands_of(spark, folder), carry=cols)
-    s2 = latest(spark, folder).where((F.col("model") == "cascade_v2") & F.col("score").isNotNull()).select("msg_id", "score")
-    rows = feats.where(F.col("guard") == "pass").join(s2, "msg_id")
-    return rows.select("msg_id", K.explanations(F.col("score")).alias("reasons"))
+    return feats.select("msg_id", K.explanations(F.col("score")).alias("reasons"))
 
 
 def score_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
