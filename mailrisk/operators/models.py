@@ -164,18 +164,31 @@ def fit_text_model(train: DataFrame, folds: DataFrame, c: float = TEXT_C) -> Tex
     size = model.size
     feats = model.features(train, size).join(train.select("email_id", "label"), "email_id")
     feats = feats.join(folds.select("email_id", "fold"), "email_id").cache()
-    model.full = _fit_balanced(feats, c)
-    for k in range(FOLDS):
-        fit_rows = feats.where(F.col("fold") != k)
-        held = feats.where(F.col("fold") == k)
-        m = _fit_balanced(fit_rows, c)
-        margins = m.transform(held).select(_margin().alias("margin"), "label")
+
+    def fold_fit(k):
+        if k < 0:
+            return _fit_balanced(feats, c)
+        m = _fit_balanced(feats.where(F.col("fold") != k), c)
+        margins = m.transform(feats.where(F.col("fold") == k)).select(_margin().alias("margin"), "label")
         a, b = platt_params(margins)
-        model.folds.append((m, a, b))
+        return (m, a, b)
+
+    # The six fits are independent and each optimizer step is a small job, so they
+    # are submitted concurrently to keep the cluster's task slots busy.
+    results = _in_parallel(fold_fit, [-1, *range(FOLDS)])
+    model.full = results[0]
+    model.folds.extend(results[1:])
     feats.unpersist()
     return model
 
 
+def _in_parallel(fn, items, workers: int = FOLDS + 1):
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 class UrlModel:
     """Random forest over the nine URL values; 0 for mail without links."""
 
@@ -287,15 +300,17 @@ def standardize_stats(rows: DataFrame, n: int = len(META_FEATURES)) -> tuple:
 def fit_meta_model(train: DataFrame, folds: DataFrame, c: float = META_C) -> MetaModel:
     """Fit the meta model on rows (email_id, label, meta) with their calibration folds."""
     rows = train.select("email_id", "label", "meta").join(folds.select("email_id", "fold"), "email_id").cache()
-    out = []
-    for k in range(FOLDS):
+
+    def fold_fit(k):
         fit_rows = rows.where(F.col("fold") != k)
         held = rows.where(F.col("fold") == k)
         means, stds = standardize_stats(fit_rows)
         lr = _fit_balanced(MetaModel._scaled(fit_rows, means, stds), c)
         p = lr.transform(MetaModel._scaled(held, means, stds)).select(_phish_probability().alias("x"), F.col("label").cast("double"))
         iso = IsotonicRegression(featuresCol="x", labelCol="label", isotonic=True).fit(p)
-        out.append((means, stds, lr, iso))
+        return (means, stds, lr, iso)
+
+    out = _in_parallel(fold_fit, list(range(FOLDS)))
     rows.unpersist()
     return MetaModel(out)
 
