@@ -34,9 +34,14 @@ log = logging.getLogger("mailrisk")
 CORPUS_COLUMNS = ("email_id", "source", "text", "label")
 
 
-def landed_mail(mail_raw: DataFrame) -> DataFrame:
-    """One row per msg_id; rows sharing an id are whole-row copies."""
-    return mail_raw.dropDuplicates(["msg_id"])
+def landed_mail(mail_raw: DataFrame, *cols) -> DataFrame:
+    """One row per msg_id, with ``cols`` (all columns when none are given).
+
+    Rows sharing an id are whole-row copies, so a hash ``distinct`` over the
+    projected columns keeps one per id; it stays a hash aggregate with map-side
+    combining, where dropping duplicates by id alone would sort whole rows.
+    """
+    return (mail_raw.select(*cols) if cols else mail_raw).distinct()
 
 
 def with_composed(df: DataFrame, subject: str = "subject", body: str = "body", limit: int = COMPOSE_LIMIT) -> DataFrame:
@@ -47,7 +52,7 @@ def with_composed(df: DataFrame, subject: str = "subject", body: str = "body", l
 
 def csv_corpus_rows(mail: DataFrame) -> DataFrame:
     """Landed corpus-file rows as (email_id, source, text, label), invalid rows dropped."""
-    rows = with_composed(landed_mail(mail).select("msg_id", "source_file", "subject", "body", "label"))
+    rows = with_composed(landed_mail(mail, "msg_id", "source_file", "subject", "body", "label"))
     return rows.select(
         F.col("msg_id").alias("email_id"),
         F.col("source_file").alias("source"),
@@ -58,7 +63,7 @@ def csv_corpus_rows(mail: DataFrame) -> DataFrame:
 
 def quarantined_rows(mail: DataFrame) -> DataFrame:
     """Rows the corpus drops, with the reason: null_label before empty_text."""
-    rows = with_composed(landed_mail(mail).select("msg_id", "source_file", "subject", "body", "label"))
+    rows = with_composed(landed_mail(mail, "msg_id", "source_file", "subject", "body", "label"))
     reason = F.when(F.col("label").isNull(), F.lit("null_label")).when(F.col("text") == "", F.lit("empty_text"))
     return rows.select(
         "msg_id", "source_file", F.col("label").alias("raw_label"), reason.alias("reason")

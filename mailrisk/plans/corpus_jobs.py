@@ -28,7 +28,7 @@ def scan_json_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed table normalised to (origin, record_id, text, label) by column names."""
-    mail = C.landed_mail(read_table(spark, folder, "mail_raw"))
+    mail = C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "body", "label")
     parts = [
         C.normalized_rows(mail, "mail_raw", "msg_id"),
         C.normalized_rows(read_table(spark, folder, "mail_feed"), "mail_feed", "row_index"),
@@ -53,7 +53,7 @@ def normalize_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw label value of the landed sources and what it maps to."""
-    mail = C.landed_mail(read_table(spark, folder, "mail_raw")).select(
+    mail = C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "label").select(
         F.lit("mail_raw").alias("origin"),
         F.when(F.col("label").isNull(), F.lit("null")).otherwise(F.lit("integer")).alias("raw_type"),
         F.col("label").cast("string").alias("raw_value"),
@@ -89,7 +89,7 @@ def map_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def compose_text(spark: SparkSession, folder: str) -> DataFrame:
     """Subject and body composed, cut to 20,000 code points, then cleaned."""
-    rows = C.with_composed(C.landed_mail(read_table(spark, folder, "mail_raw")).select("msg_id", "subject", "body"))
+    rows = C.with_composed(C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "subject", "body"))
     return rows.select(
         "msg_id", "text", F.length("text").alias("n_chars"), (F.length("raw") > C.COMPOSE_LIMIT).alias("truncated")
     )
@@ -99,7 +99,7 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned body of each landed mail."""
     from mailrisk.functions.text import with_clean_text
 
-    rows = with_clean_text(C.landed_mail(read_table(spark, folder, "mail_raw")).select("msg_id", "body"), "body", "text")
+    rows = with_clean_text(C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "body"), "body", "text")
     return rows.select("msg_id", "text", F.length("text").alias("n_chars"))
 
 
@@ -107,7 +107,7 @@ def strip_html(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of HTML bodies; plain-text bodies unchanged."""
     from mailrisk.functions.text import has_markup, with_visible_text
 
-    mail = C.landed_mail(read_table(spark, folder, "mail_raw")).select("msg_id", "body").where("body IS NOT NULL")
+    mail = C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "body").where("body IS NOT NULL")
     out = with_visible_text(mail.withColumn("has_markup", has_markup(F.col("body"))), "body", "visible")
     return out.select("msg_id", "has_markup", "visible")
 
@@ -162,7 +162,7 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def labelled_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Landed mail with a non-null mapped label and its composed text, before deduplication."""
     rows = C.with_composed(
-        C.landed_mail(read_table(spark, folder, "mail_raw")).select("msg_id", "source_file", "subject", "body", "label")
+        C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "source_file", "subject", "body", "label")
     )
     return rows.select("msg_id", "source_file", "text", lab.label_from_number(F.col("label")).alias("label")).where(
         "label IS NOT NULL"

@@ -18,7 +18,7 @@ from mailrisk.functions import urls as U
 def composed_mail(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     """One row per landed mail id with its cleaned, composed text."""
     cols = ["msg_id", "subject", "body", *extra]
-    return C.with_composed(C.landed_mail(read_table(spark, folder, "mail_raw")).select(*cols))
+    return C.with_composed(C.landed_mail(read_table(spark, folder, "mail_raw"), *cols))
 
 
 _REFERENCE: dict = {}
@@ -111,7 +111,7 @@ def known_domain_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def anchor_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """HTML mail whose link text names another registered domain than the link target."""
-    mail = C.landed_mail(read_table(spark, folder, "mail_raw")).select("msg_id", "body")
+    mail = C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "body")
     return L.anchor_mismatch_rows(mail, ["msg_id"], "body", rules_of(spark, folder))
 
 

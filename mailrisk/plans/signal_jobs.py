@@ -16,7 +16,7 @@ from mailrisk.sources import read_table
 
 def raw_mail(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     """One row per landed mail id with the raw, uncut text and its lower-case form."""
-    mail = C.landed_mail(read_table(spark, folder, "mail_raw")).select("msg_id", "subject", "body", *extra)
+    mail = C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "subject", "body", *extra)
     from mailrisk.functions.text import raw_text
 
     return mail.withColumn("raw", raw_text(F.col("subject"), F.col("body"))).withColumn("low", F.lower("raw"))
@@ -83,7 +83,7 @@ def content_guards(spark: SparkSession, folder: str) -> DataFrame:
 def risky_sources_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Per source file: mail asking for credentials under pressure, or linking to an abused TLD."""
     mail = C.with_composed(
-        C.landed_mail(read_table(spark, folder, "mail_raw")).select("msg_id", "source_file", "subject", "body")
+        C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "source_file", "subject", "body")
     )
     mail = S.with_text_features(mail, "raw")
     pressure = F.col("credential_request") & ((F.col("urgency_score") > 0) | F.col("threatening_language"))
