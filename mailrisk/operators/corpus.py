@@ -38,10 +38,12 @@ def landed_mail(mail_raw: DataFrame, *cols) -> DataFrame:
     """One row per msg_id, with ``cols`` (all columns when none are given).
 
     Rows sharing an id are whole-row copies, so a hash ``distinct`` over the
-    projected columns keeps one per id; it stays a hash aggregate with map-side
-    combining, where dropping duplicates by id alone would sort whole rows.
+    projected columns keeps one per id (dropping duplicates by id alone would
+    sort whole rows). Rows are first hash-partitioned by id: that single shuffle
+    satisfies the distinct, and every later per-mail aggregate or join on the id
+    reuses the partitioning instead of shuffling again.
     """
-    return (mail_raw.select(*cols) if cols else mail_raw).distinct()
+    return (mail_raw.select(*cols) if cols else mail_raw).repartition("msg_id").distinct()
 
 
 def with_composed(df: DataFrame, subject: str = "subject", body: str = "body", limit: int = COMPOSE_LIMIT) -> DataFrame:
