@@ -174,3 +174,31 @@ def approx_top_hosts(spark: SparkSession, folder: str, support: float = 0.01) ->
     counts = links.groupBy("host").agg(F.count(F.lit(1)).alias("est_count"))
     n_all = links.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     return counts.where(F.col("est_count") >= F.lit(support * n_all))
+
+
+def sender_domain_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender domain: mail volume, labelled and phishing mail, and mail with risky links.
+
+    The sender is a bare address or 'Name <address>'; the domain is what follows
+    the last '@', lower-cased ('' when there is none). One sender holds a large
+    share of all mail, so the roll-up relies on map-side partial aggregation:
+    each task ships one partial row per domain, however hot.
+    """
+    mail = composed_mail(spark, folder, extra=("sender", "label"))
+    addr = F.lower(F.trim(F.when(F.col("sender").contains("<"), F.regexp_extract("sender", r"<([^>]*)>", 1)).otherwise(F.col("sender"))))
+    mail = mail.withColumn("sender_domain", F.when(addr.contains("@"), F.substring_index(addr, "@", -1)).otherwise(F.lit("")))
+    feats = L.url_features(mail, ["msg_id"], "text", rules_of(spark, folder), brands_of(spark, folder), carry=("sender_domain", "label"))
+    y = lab.label_from_number(F.col("label"))
+    risky = (F.col("max_tld_risk_score") == 1.0) | F.col("has_ip_url") | (F.col("domain_typosquatting_score") >= L.LOOKALIKE_THRESHOLD)
+    agg = feats.groupBy("sender_domain").agg(
+        F.count(F.lit(1)).alias("n_mails"),
+        F.count(y).alias("n_labelled"),
+        F.count_if(y == 1).alias("n_phish"),
+        F.count_if(F.col("has_url")).alias("n_with_links"),
+        F.count_if(risky).alias("n_risky_links"),
+    )
+    return agg.select(
+        "sender_domain", "n_mails", "n_labelled", "n_phish",
+        F.when(F.col("n_labelled") > 0, F.col("n_phish") / F.col("n_labelled")).alias("phish_share"),
+        "n_with_links", "n_risky_links",
+    )
