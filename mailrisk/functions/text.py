@@ -37,8 +37,9 @@ MARKUP_PATTERN = (
     r"|</?[a-z](?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*>"
 )
 
-# A character reference: decimal, hexadecimal or named, ended by ';'.
-CHAR_REF_PATTERN = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
+# A character reference: decimal or hexadecimal (the closing ';' may be missing,
+# as HTML allows), or named and ended by ';'.
+CHAR_REF_PATTERN = r"&(#[0-9]{1,7};?|#[xX][0-9a-fA-F]{1,6};?|[A-Za-z][A-Za-z0-9]{1,31};)"
 
 # Characters of one raw tag, as counted by the HTML share of a mail.
 TAG_PATTERN = r"<[^>]+>"
@@ -59,13 +60,13 @@ def _entity_map_sql() -> str:
 def decode_entities_sql(x: str) -> str:
     """SQL that decodes named, decimal and hexadecimal character references in ``x``."""
     code = (
-        "CASE WHEN startswith(r, '#x') OR startswith(r, '#X') THEN try_cast(conv(substring(r, 3), 16, 10) AS BIGINT) "
-        "ELSE try_cast(substring(r, 2) AS BIGINT) END"
+        "CASE WHEN startswith(r, '#x') OR startswith(r, '#X') THEN try_cast(conv(rtrim(';', substring(r, 3)), 16, 10) AS BIGINT) "
+        "ELSE try_cast(rtrim(';', substring(r, 2)) AS BIGINT) END"
     )
     valid = "(c BETWEEN 1 AND 1114111 AND NOT c BETWEEN 55296 AND 57343)"
     char = f"CASE WHEN {valid} THEN decode(unhex(lpad(hex(c), 8, '0')), 'UTF-32') ELSE {lit(chr(0xFFFD))} END"
     numeric = f"element_at(transform(array({code}), c -> {char}), 1)"
-    named = f"coalesce(try_element_at({_entity_map_sql()}, r), concat('&', r, ';'))"
+    named = f"coalesce(try_element_at({_entity_map_sql()}, rtrim(';', r)), concat('&', r))"
     ref = lit(CHAR_REF_PATTERN)
     decoded = f"transform(regexp_extract_all({x}, {ref}, 1), r -> CASE WHEN startswith(r, '#') THEN {numeric} ELSE {named} END)"
     joined = f"array_join(zip_with(split({x}, {ref}, -1), {decoded}, (p, d) -> concat(coalesce(p, ''), coalesce(d, ''))), '')"
