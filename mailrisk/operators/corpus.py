@@ -143,6 +143,23 @@ def json_corpus_rows(hub: DataFrame, keep_invalid: bool = False) -> DataFrame:
     return rows.where("valid AND label IS NOT NULL AND text <> ''").drop("valid")
 
 
+def hub_line_report(hub: DataFrame) -> DataFrame:
+    """One row: hub lines read, kept, quarantined (not a JSON object) and dropped (no label or text)."""
+    rows = json_corpus_rows(hub, keep_invalid=True)
+    kept = F.col("valid") & F.col("label").isNotNull() & (F.col("text") != "")
+    return rows.agg(
+        F.count(F.lit(1)).alias("read"),
+        F.count_if(kept).alias("kept"),
+        F.count_if(~F.col("valid")).alias("quarantined"),
+        F.count_if(F.col("valid") & ~kept).alias("dropped"),
+    )
+
+
+def quarantined_hub_lines(hub: DataFrame) -> DataFrame:
+    """Hub lines whose payload is not a JSON object, with their line numbers."""
+    return parsed_hub_lines(hub).where(~F.col("valid")).select("line_no", "payload")
+
+
 def union_sources(mail: DataFrame, feed: DataFrame, hub: DataFrame) -> DataFrame:
     """All normalised rows of the three landed sources, every copy kept, with a source rank."""
     parts = [

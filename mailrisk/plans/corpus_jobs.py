@@ -175,8 +175,12 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_solidity(spark: SparkSession, folder: str) -> DataFrame:
-    """Five sub-scores, a total out of 100 and a band for the labelled landed mail."""
-    return P.solidity(corpus_profile(spark, folder))
+    """Five sub-scores, a total out of 100 and a band for the labelled landed mail, also written as JSON."""
+    from mailrisk.plans.score_jobs import write_json_report
+
+    out = P.solidity(corpus_profile(spark, folder))
+    write_json_report(spark, "corpus_solidity", out.first().asDict())
+    return out
 
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:

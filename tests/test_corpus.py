@@ -103,3 +103,11 @@ def test_solidity_bands(spark, n, phish, expected_band):
     rows = [(f"text number {i} " + "x" * 250, 1 if i < phish else 0) for i in range(n)]
     df = spark.createDataFrame(rows, "text STRING, label INT")
     assert P.solidity(P.profile(df)).first().band == expected_band
+
+
+def test_hub_line_report(spark):
+    # Made-up payloads: one kept, one without label, one broken.
+    hub = spark.createDataFrame([(1, '{"text": "a", "label": 1}'), (2, '{"text": "b"}'), (3, '{"text":')], "line_no BIGINT, payload STRING")
+    r = C.hub_line_report(hub).first()
+    assert (r.read, r.kept, r.quarantined, r.dropped) == (3, 1, 1, 1)
+    assert [x.line_no for x in C.quarantined_hub_lines(hub).collect()] == [3]
