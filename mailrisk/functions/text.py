@@ -116,7 +116,10 @@ def with_clean_text(df: DataFrame, src: str, dst: str) -> DataFrame:
             "_ct_visible",
             F.when(F.col("_ct_markup"), F.expr(decode_entities_sql("_ct_stripped"))).otherwise(F.col("_ct_raw")),
         )
-        .withColumn(dst, collapse_whitespace(F.col("_ct_visible")))
+        # The cleaned text leaves through a one-element explode: a later filter on it
+        # (such as text <> '') then stays above the generator instead of being pushed
+        # down and re-running the cleaning regexes inside the filter.
+        .select("*", F.explode(F.array(collapse_whitespace(F.col("_ct_visible")))).alias(dst))
         .drop("_ct_raw", "_ct_markup", "_ct_stripped", "_ct_visible")
     )
 
