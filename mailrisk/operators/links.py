@@ -186,7 +186,8 @@ def url_features(
     # The cleaned text feeds three branches (links, lookalikes, anchors): it is
     # computed once and cut from its lineage instead of being re-cleaned per branch.
     base = materialize(mail.select(*keys, *carry, text_col))
-    links = link_rows(base, text_col, keys, rules)
+    # Parsed links feed both the lookalike candidates and the roll-up; parse once.
+    links = materialize(link_rows(base, text_col, keys, rules))
     if lookalikes is None:
         lookalikes = lookalike_scores(links.select("domain"), brands)
     links = with_lookalike(links, lookalikes)
