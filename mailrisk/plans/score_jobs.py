@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mailrisk.functions import labels as lab
 from mailrisk.functions import signals as S
+from mailrisk.functions.times import utc_month
 from mailrisk.operators import cascade as K
 from mailrisk.operators import links as L
 from mailrisk.operators import metrics as M
@@ -79,7 +80,7 @@ def score_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Score level and verdict mix per model and month."""
     cur = latest(spark, folder).where(F.col("score").isNotNull())
     v = K.verdict(F.col("score"))
-    return cur.groupBy("model", F.date_format("scored_at", "yyyy-MM").alias("month")).agg(
+    return cur.groupBy("model", utc_month("scored_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("score").alias("mean_score"),
         F.avg(F.when(v == "phishing", 1.0).otherwise(0.0)).alias("phishing_share"),

@@ -49,3 +49,22 @@ def test_job_matches_reference_sql(name, spark, sf001, duck):
     got_rows = rows_of(spark_df.select(*cols).collect())
     assert len(got_rows) == len(exp_rows)
     assert got_rows == exp_rows
+
+
+def test_month_and_hour_buckets_are_utc_in_any_session_zone(spark):
+    import datetime as dt
+
+    from mailrisk.functions.times import utc_hour, utc_month
+
+    ts = dt.datetime(2024, 1, 31, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t TIMESTAMP")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        r = df.select(utc_month("t").alias("m"), utc_hour("t").alias("h")).first()
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert r.m == "2024-01"
+        assert r.h.replace(tzinfo=None) == dt.datetime(2024, 1, 31, 23, 0)
+        assert df.select(utc_hour("t").alias("h")).first().h.replace(tzinfo=None) == dt.datetime(2024, 1, 31, 23, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
