@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrisk.llm import lines, toxicity
+from mailrisk.llm import lines, near_duplicates, toxicity
 from mailrisk.session import new_work_path
 from mailrisk.sources.tables import table_path
 
@@ -31,3 +31,9 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
     """Line counts and a checksum of each document after lines found in ten documents or more are dropped."""
     kept = lines.dedup_lines(table(spark, folder, "documents"), new_work_path(spark, "line-runs"), min_documents=10, min_chars=1)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and the one document kept of each."""
+    found = near_duplicates.near_duplicates(table(spark, folder, "documents"))
+    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
