@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrisk.llm import lines, near_duplicates, toxicity
+from mailrisk.llm import decontamination, lines, near_duplicates, packing, toxicity
 from mailrisk.session import new_work_path
 from mailrisk.sources.tables import table_path
 
@@ -14,6 +16,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def tokenizer_path(name: str) -> str:
+    """A tokenizer file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out() -> Column:
     """Whether a document is kept from training: a fifth of them, by a checksum of the id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -37,3 +44,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and the one document kept of each."""
     found = near_duplicates.near_duplicates(table(spark, folder, "documents"))
     return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
+    found = decontamination.contaminated_spans(table(spark, folder, "documents"), table(spark, folder, "benchmark"), width=10)
+    hit = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
+    items = F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: s["item_ids"].cast("array<string>")))))
+    return found.select("doc_id", F.col("n_words").cast("long"), F.size(hit).cast("long").alias("n_hit"), items.alias("items")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in training sequences of 2,048 tokens."""
+    pieces = packing.pack(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
