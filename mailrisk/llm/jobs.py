@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrisk.llm import decontamination, lines, near_duplicates, packing, toxicity
+from mailrisk.llm import decontamination, lines, near_duplicates, packing, quality, token_counts, toxicity, url_filters
 from mailrisk.session import new_work_path
 from mailrisk.sources.tables import table_path
 
@@ -60,3 +60,25 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in training sequences of 2,048 tokens."""
     pieces = packing.pack(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from good and unlabelled documents that are not held out."""
+    documents = table(spark, folder, "documents")
+    model = quality.train(documents, table(spark, folder, "labels").where(~held_out()))
+    return quality.score_texts(documents, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rules for sites and, where none fits, by words in its host."""
+    rules = [url_filters.site_rule("allow", "org"), url_filters.site_rule("block", "example.org", "/es/"), url_filters.site_rule("block", "example.org", "/en/1"),
+             url_filters.site_rule("allow", "com", "/fr/"), url_filters.site_rule("block", "com", "/de/"), *(url_filters.word_rule("block", word) for word in url_filters.SPAM_WORDS)]
+    return url_filters.filter_urls(table(spark, folder, "pages"), url_filters.rule_table(spark, rules))
+
+
+def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source and language, after all documents are committed as one batch of inserts."""
+    totals = token_counts.TokenTotals(spark, new_work_path(spark, "token-totals"))
+    inserts = table(spark, folder, "documents").withColumn("sign", F.lit(1))
+    totals.commit("documents", token_counts.signed_counts(inserts, "word_bpe_49k", tokenizer_path("word_bpe_49k.json")))
+    return totals.totals()

@@ -15,6 +15,7 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailrisk.llm.words import slices
 from mailrisk.session import _fs, list_names, path_exists
@@ -104,25 +105,29 @@ class LineRuns:
 def drop_lines(documents: DataFrame, frequent: DataFrame, min_chars: int = 1) -> DataFrame:
     """Remove from every text all lines whose key is in ``frequent``.
 
-    Returns doc_id, text (the other lines joined by newlines), n_lines (before) and
-    n_dropped. A null text counts as one empty line and becomes an empty text. Rows with a null
-    doc_id keep their lines. Rows that repeat a doc_id must be copies of each other.
+    Returns the columns of ``documents`` with the other lines joined by newlines as text,
+    and n_lines (before) and n_dropped, in place of columns of these names. A null text counts as one
+    empty line and becomes an empty text. Rows with a null doc_id keep their lines. Rows that
+    repeat a doc_id must be copies of each other.
     """
-    hits = keyed_lines(documents, min_chars).join(frequent, "key").groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
-    rows = documents.select(F.col("doc_id").cast("long"), "text").join(hits, "doc_id", "left")
+    documents = documents.drop("n_lines", "n_dropped")
+    hits = keyed_lines(documents, min_chars).join(frequent, "key").groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_set("line").alias("n_dropped"))
+    rows = documents.join(hits, F.col("doc_id") == F.col("hit_id"), "left").select(*documents.columns, "n_dropped")
+    schema = T.StructType([*documents.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 texts, before, gone = [], [], []
-                for text, dropped in zip(part["text"].to_pylist(), part["dropped"].to_pylist()):
+                for text, dropped in zip(part["text"].to_pylist(), part["n_dropped"].to_pylist()):
                     lines, out = (text or "").split("\n"), set(dropped or ())
-                    texts.append("\n".join(line for at, line in enumerate(lines) if at not in out) if out else text or "")
+                    texts.append("\n".join(line for at, line in enumerate(lines) if at not in out))
                     before.append(len(lines))
                     gone.append(len(out))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string()), pa.array(before, pa.int64()), pa.array(gone, pa.int64())], ["doc_id", "text", "n_lines", "n_dropped"])
+                columns = dict(zip(part.schema.names, part.columns)) | {"text": pa.array(texts, pa.string()), "n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(gone, pa.int64())}
+                yield pa.RecordBatch.from_arrays([columns[name] for name in schema.names], schema.names)
 
-    return rows.mapInArrow(run, "doc_id long, text string, n_lines long, n_dropped long")
+    return rows.mapInArrow(run, schema)
 
 
 def dedup_lines(documents: DataFrame, path: str, min_documents: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:

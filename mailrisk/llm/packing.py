@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailrisk.llm.tokens import CachedTokenizer
+from mailrisk.llm.tokens import worker_tokenizer
 from mailrisk.llm.words import slices
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -74,11 +74,11 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048
         raise ValueError("capacity must be a power of two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedTokenizer(tokenizer)
+        encoder = worker_tokenizer(tokenizer)
         packer = Packer(capacity, TaskContext.get().partitionId() << 36)
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
-                ids, bounds = encoder.encode(part["text"].to_pylist())
+                ids, bounds = encoder.encode(part["text"])
                 for doc, a, b in zip(part["doc_id"].to_pylist(), bounds.tolist(), bounds[1:].tolist()):
                     content, at = np.append(ids[a:b], end_id).astype("<u4").tobytes(), 0
                     for n in cut(b - a + 1, capacity):

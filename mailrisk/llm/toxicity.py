@@ -76,6 +76,13 @@ def features(weight: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(weight)), np.log1p(100 * weight / np.maximum(length, 20)), np.log1p(weight)], 1)
 
 
+def score_batch(texts: list[str | None], automaton: ahocorasick.Automaton, model: ToxicityModel) -> tuple[np.ndarray, ...]:
+    """Matched weight, length and score of each text."""
+    weight = np.array([matched_weight(automaton, fold(t)) if t else 0.0 for t in texts])
+    length = np.array([len(t or "") for t in texts], np.int64)
+    return weight, length, 1 / (1 + np.exp(-features(weight, length) @ np.array(model.curve)))
+
+
 def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every text: doc_id, weight, length, score from 0 to 1.
 
@@ -86,15 +93,23 @@ def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         automaton = matcher(model)
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = part["text"].to_pylist()
-                weight = np.array([matched_weight(automaton, fold(t)) if t else 0.0 for t in texts])
-                length = np.array([len(t or "") for t in texts], np.int64)
-                score = 1 / (1 + np.exp(-features(weight, length) @ np.array(model.curve)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(weight), pa.array(length), pa.array(score)], ["doc_id", "weight", "length", "score"])
+                columns = map(pa.array, score_batch(part["text"].to_pylist(), automaton, model))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], ["doc_id", "weight", "length", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, weight double, length long, score double")
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, all columns, whose text scores below ``least``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = matcher(model)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(score_batch(part["text"].to_pylist(), automaton, model)[2] < least))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def beginnings(text: str) -> set[str]:
     return {word[:k] for word in set(fold(text).split()) for k in PREFIXES if len(word) >= k}
 

@@ -21,8 +21,8 @@ INVERSE = pow(BASE, -1, 1 << 64)
 _random = np.random.default_rng(20240229)
 BYTE_CODES = _random.integers(1, 2**64, 256, dtype=np.uint64)
 BYTE_CODES[ord("A"):ord("Z") + 1] = BYTE_CODES[ord("a"):ord("z") + 1]
-IS_WORD = np.ones(256, bool)
-IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+WORD_KINDS = np.full(256, 3, np.uint8)
+WORD_KINDS[[9, 10, 11, 12, 13, 32]] = 0
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -48,24 +48,31 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
             yield batch.slice(start, end - start)
 
 
-def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words in order, and bounds: text i has words bounds[i]:bounds[i + 1]."""
+def locate(texts: pa.Array, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Find words: the bytes of all texts, the words' starts and ends in them, and bounds by text.
+
+    ``kinds`` gives each byte's kind. Blanks have kind 0, and a word also ends between kinds 1 and 2.
+    """
     texts = pa.concat_arrays([pa.compute.fill_null(texts, "").cast(pa.large_string())])
-    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    first, last = (int(edges[0]), int(edges[-1])) if len(edges) else (0, 0)
-    if last == first:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
-    edges = edges - first
-    inside = np.concatenate([[False], IS_WORD[data], [False]])
-    starting = inside[1:-1] & ~inside[:-2]
-    ending = inside[1:-1] & ~inside[2:]
-    borders = edges[(edges > 0) & (edges < len(data))]
-    starting[borders] = inside[1:-1][borders]
-    ending[borders - 1] = inside[1:-1][borders - 1]
-    starts, ends = np.flatnonzero(starting), np.flatnonzero(ending) + 1
+    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    if edges[-1] == edges[0]:
+        none = np.zeros(0, np.int64)
+        return np.zeros(0, np.uint8), none, none, np.zeros(len(texts) + 1, np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[edges[0]:edges[-1]]
+    edges = edges - edges[0]
+    kind = kinds[data]
+    border = np.ones(len(data) + 1, bool)
+    border[1:-1] = (kind[1:] == 0) | (kind[:-1] == 0) | (kind[1:] ^ kind[:-1] == 3) & (kind[1:] < 3) & (kind[:-1] < 3)
+    border[edges] = True
+    inside = kind > 0
+    starts, ends = np.flatnonzero(border[:-1] & inside), np.flatnonzero(border[1:] & inside) + 1
+    return data, starts, ends, np.searchsorted(starts, edges)
+
+
+def fingerprint(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprints of parts of ``data`` that follow each other without overlap."""
     out = np.empty(len(starts), np.uint64)
-    power, inverse = powers(BASE, BLOCK * 2), powers(INVERSE, BLOCK * 2)
+    power, inverse = powers(BASE, BLOCK + 1), powers(INVERSE, BLOCK + 1)
     at = 0
     while at < len(starts):
         low = starts[at]
@@ -74,13 +81,19 @@ def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             out[at] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
             at += 1
             continue
-        to = max(at + 1, int(np.searchsorted(ends, low + BLOCK, "right")))
+        to = int(np.searchsorted(ends, low + BLOCK, "right"))
         codes = BYTE_CODES[data[low:ends[to - 1]]]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * power[:len(codes)], dtype=np.uint64)])
         s, e = starts[at:to] - low, ends[at:to] - low
         out[at:to] = (sums[e] - sums[s]) * inverse[s]
         at = to
-    return mix(out), np.searchsorted(starts, edges)
+    return mix(out)
+
+
+def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words in order, and bounds: text i has words bounds[i]:bounds[i + 1]."""
+    data, starts, ends, bounds = locate(texts, WORD_KINDS)
+    return fingerprint(data, starts, ends), bounds
 
 
 def shingle_fingerprints(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
