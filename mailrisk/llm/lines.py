@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailrisk.llm.storage import Workspace
 from mailrisk.llm.words import slices
 from mailrisk.session import _fs, list_names, path_exists
 
@@ -135,4 +136,5 @@ def dedup_lines(documents: DataFrame, path: str, min_documents: int = 10, min_ch
     runs = LineRuns(documents.sparkSession, path, min_documents, min_chars)
     for batch in range(batches):
         runs.add(batch, documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    return drop_lines(documents, runs.frequent(), min_chars)
+    frequent = Workspace(documents.sparkSession, "frequent-lines").store(runs.frequent())
+    return drop_lines(documents, frequent, min_chars)
