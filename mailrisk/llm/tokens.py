@@ -25,7 +25,7 @@ class CachedTokenizer:
     influence each other. The cache is emptied when it holds ``most`` words.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 400_000):
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.reset()
 
@@ -43,7 +43,7 @@ class CachedTokenizer:
         new = np.flatnonzero(codes < 0)
         if len(new):
             texts = [data[a:b].tobytes().decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found = [e.ids for at in range(0, len(texts), 5000) for e in self.tokenizer.encode_batch_fast(texts[at:at + 5000], add_special_tokens=False)]
             codes[new] = np.arange(len(self.index), len(self.index) + len(new))
             self.index.update(zip(words[new].tolist(), codes[new].tolist()))
             self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
