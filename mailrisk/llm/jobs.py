@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrisk.llm import decontamination, embeddings, lines, near_duplicates, packing, quality, token_counts, toxicity, url_filters
+from mailrisk.llm import decontamination, embeddings, lines, near_duplicates, packing, passages, quality, token_counts, toxicity, url_filters
 from mailrisk.session import new_work_path
 from mailrisk.sources.tables import table_path
 
@@ -88,3 +88,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each embedding under links of cosine 0.9 or more, and the one kept of each group."""
     found = embeddings.near_duplicate_vectors(table(spark, folder, "embeddings"), least=0.9)
     return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that documents share, each with a document that has it too."""
+    return passages.repeated_passages(table(spark, folder, "documents"), words=50)
