@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailrisk.functions.text import WHITESPACE_CLASS
+
 # Words that mean phishing, after trimming and lower-casing.
 PHISHING_WORDS = ("phishing", "phish", "spam", "fraud", "malicious", "phishing email", "1", "true", "yes")
 
@@ -23,7 +25,7 @@ def label_from_number(c: Column) -> Column:
 
 def label_from_word(c: Column) -> Column:
     """Strings: trimmed and lower-cased, then the word table; unknown words give null."""
-    w = F.lower(F.trim(c))
+    w = F.lower(F.regexp_replace(c, f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", ""))
     return (
         F.when(w.isin(*PHISHING_WORDS), F.lit(1))
         .when(w.isin(*LEGIT_WORDS), F.lit(0))

@@ -24,6 +24,9 @@ WHITESPACE_CLASS = (
 WHITESPACE_RUN = f"[{WHITESPACE_CLASS}]+"
 NON_WHITESPACE_RUN = f"[^{WHITESPACE_CLASS}]+"
 
+# The attributes of a tag. Possessive, so that neither a long tag nor an unclosed one backtracks.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+
 # Markup that contributes no visible text, matched left to right like an HTML
 # tokenizer: comments, script and style elements with their content,
 # declarations, processing instructions, then start and end tags. An attribute
@@ -31,10 +34,10 @@ NON_WHITESPACE_RUN = f"[^{WHITESPACE_CLASS}]+"
 # an ordinary character. A '<' that opens none of these stays text.
 MARKUP_PATTERN = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<(script|style)\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*>.*?(?:</\1\s*>|\z)"
+    rf"|<(script|style)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\z)"
     r"|<![^>]*>"
     r"|<\?[^>]*>"
-    r"|</?[a-z](?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*>"
+    rf"|</?[a-z]{ATTRIBUTES}>"
 )
 
 # A character reference: decimal or hexadecimal (the closing ';' may be missing,

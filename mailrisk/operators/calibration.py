@@ -13,14 +13,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_MODELS = 1000
-
-
 def _models(pairs: DataFrame) -> list:
-    rows = pairs.select("model").distinct().limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models to calibrate")
-    return sorted(r.model for r in rows)
+    return sorted(r.model for r in pairs.select("model").distinct().collect())
 
 
 def isotonic_fit(pairs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from mailrisk.functions import similarity
 from mailrisk.functions.sql import Stages
 from mailrisk.functions import urls as U
 from mailrisk.functions.similarity import LOOKALIKE_THRESHOLD, best_lookalike
-from mailrisk.functions.text import WHITESPACE_CLASS, decode_entities, with_visible_text
+from mailrisk.functions.text import ATTRIBUTES, WHITESPACE_CLASS, decode_entities, with_visible_text
 from mailrisk.session import materialize
 
 
@@ -90,8 +90,9 @@ def known_link(brands: tuple):
 
 # Anchors with an href attribute: group 2/3/4 hold the href, group 5 the inner HTML.
 ANCHOR_PATTERN = (
-    r"(?is)<a\b(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*?\bhref\s*=\s*(\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
-    r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*>(.*?)</a\s*>"
+    r"""(?is)<a\b(?:[^>=h]++|h(?!(?<=\bh)ref\s*+=)|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+    r"""href\s*+=\s*+("([^"]*+)"|'([^']*+)'|([^\s"'>]++))"""
+    rf"{ATTRIBUTES}>(.*?)</a\s*>"
 )
 
 

@@ -165,11 +165,11 @@ def roc_auc(pairs: DataFrame, group_cols=("model",)) -> DataFrame:
     """Exact ROC AUC per group: share of (positive, negative) pairs ordered right, ties half."""
     g = list(group_cols)
     run = with_running_counts(score_counts(pairs, g), g)
-    contrib = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
+    contrib = F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))
     agg = run.groupBy(*g).agg(
         F.sum(contrib).alias("_num"), F.first("total_pos").alias("n_pos"), F.first("total_neg").alias("n_neg")
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_num") / (F.col("n_pos") * F.col("n_neg")))
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_num") / F.col("n_pos").cast("double") / F.col("n_neg"))
     return agg.select(*g, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("auc"))
 
 
@@ -184,9 +184,9 @@ def histogram_auc(pairs: DataFrame, bins: int = 10000) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
     run = with_running_counts(hist, ["model"])
-    contrib = F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
+    contrib = F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))
     agg = run.groupBy("model").agg(F.sum(contrib).alias("_num"), F.first("total_pos").alias("p"), F.first("total_neg").alias("q"))
-    return agg.select("model", F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("_num") / (F.col("p") * F.col("q"))).alias("auc"))
+    return agg.select("model", F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("_num") / F.col("p").cast("double") / F.col("q")).alias("auc"))
 
 
 def recall_threshold(pairs: DataFrame, target: float = 0.95) -> DataFrame:

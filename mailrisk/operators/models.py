@@ -62,7 +62,7 @@ def _margin(col: str = "rawPrediction"):
 def _logreg(c: float, total_weight: float, features: str = "features", label: str = "label") -> LogisticRegression:
     return LogisticRegression(
         featuresCol=features, labelCol=label, weightCol="weight", regParam=1.0 / (c * max(total_weight, 1.0)),
-        elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-6,
+        elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-6,
     )
 
 

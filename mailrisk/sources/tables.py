@@ -32,4 +32,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    missing = {part.split()[0] for part in SCHEMAS[name].split(", ")} - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
