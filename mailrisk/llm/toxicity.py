@@ -78,7 +78,7 @@ def features(weight: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 def score_batch(texts: list[str | None], automaton: ahocorasick.Automaton, model: ToxicityModel) -> tuple[np.ndarray, ...]:
     """Matched weight, length and score of each text."""
-    weight = np.array([matched_weight(automaton, fold(t)) if t else 0.0 for t in texts])
+    weight = np.array([matched_weight(automaton, fold(t)) if t else 0.0 for t in texts], np.float64)
     length = np.array([len(t or "") for t in texts], np.int64)
     return weight, length, 1 / (1 + np.exp(-features(weight, length) @ np.array(model.curve)))
 

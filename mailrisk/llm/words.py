@@ -103,7 +103,7 @@ def shingle_fingerprints(words: np.ndarray, bounds: np.ndarray, width: int) -> t
     total = np.zeros(len(words), np.uint64)
     for k, factor in enumerate(powers(BASE, width + 1)[1:]):
         part = words[k:] * factor
-        total[:len(words) - k] += np.where(left[:len(words) - k] > k, part, np.uint64(0))
+        total[:len(part)] += np.where(left[:len(part)] > k, part, np.uint64(0))
     keep = left >= width
     keep[bounds[:-1][counts > 0]] = True
     return mix(total[keep]), np.concatenate([[0], np.cumsum(keep)])[bounds]
