@@ -96,3 +96,9 @@ def test_has_markup_flag(spark):
 def test_visible_text_helper(spark):
     df = spark.createDataFrame([("<i>x</i>y",)], "t STRING")
     assert squash(with_visible_text(df, "t", "v").first().v) == "x y"
+
+
+def test_hostile_tags_neither_crash_nor_hang(spark):
+    rows = [(1, "<a " + "x" * 18000 + ">shown"), (2, "<a " + "k='v' " * 400 + "shown")]  # made up for the test
+    out = {r.id: r.text for r in with_clean_text(spark.createDataFrame(rows, "id int, raw string"), "raw", "text").collect()}
+    assert out[1] == "shown" and out[2].endswith("shown")
