@@ -40,9 +40,15 @@ MARKUP_PATTERN = (
     rf"|</?[a-z]{ATTRIBUTES}>"
 )
 
+# Names that HTML also accepts without the closing ';', longest first.
+OPEN_NAMES = sorted((name for name in html.entities.html5 if not name.endswith(";")), key=len, reverse=True)
+
 # A character reference: decimal or hexadecimal (the closing ';' may be missing,
-# as HTML allows), or named and ended by ';'.
-CHAR_REF_PATTERN = r"&(#[0-9]{1,7};?|#[xX][0-9a-fA-F]{1,6};?|[A-Za-z][A-Za-z0-9]{1,31};)"
+# as HTML allows), or named.
+CHAR_REF_PATTERN = rf"&(#[0-9]{{1,7}};?|#[xX][0-9a-fA-F]{{1,6}};?|[A-Za-z][A-Za-z0-9]{{1,31}};|{'|'.join(OPEN_NAMES)})"
+
+# Numbers 128 to 159 stand for the characters of Windows-1252; five of them have none there.
+WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 
 # Characters of one raw tag, as counted by the HTML share of a mail.
 TAG_PATTERN = r"<[^>]+>"
@@ -51,13 +57,10 @@ COMPOSE_LIMIT = 20000
 
 
 @lru_cache(maxsize=1)
-def _entity_pairs() -> tuple:
-    # The HTML 4 named character references, from the standard library's table.
-    return tuple(sorted((name, chr(cp)) for name, cp in html.entities.name2codepoint.items()))
-
-
 def _entity_map_sql() -> str:
-    return "map(" + ", ".join(f"{lit(name)}, {lit(char)}" for name, char in _entity_pairs()) + ")"
+    # All named references of HTML 5 in one string literal, which keeps the plan small.
+    pairs = (f"{name[:-1]}\x02{text}" for name, text in html.entities.html5.items() if name.endswith(";"))
+    return f"str_to_map({lit(chr(1).join(pairs))}, {lit(chr(1))}, {lit(chr(2))})"
 
 
 def decode_entities_sql(x: str) -> str:
@@ -67,7 +70,7 @@ def decode_entities_sql(x: str) -> str:
         "ELSE try_cast(rtrim(';', substring(r, 2)) AS BIGINT) END"
     )
     valid = "(c BETWEEN 1 AND 1114111 AND NOT c BETWEEN 55296 AND 57343)"
-    char = f"CASE WHEN {valid} THEN decode(unhex(lpad(hex(c), 8, '0')), 'UTF-32') ELSE {lit(chr(0xFFFD))} END"
+    char = f"CASE WHEN c BETWEEN 128 AND 159 THEN substring({lit(WINDOWS_1252)}, int(c) - 127, 1) WHEN {valid} THEN decode(unhex(lpad(hex(c), 8, '0')), 'UTF-32') ELSE {lit(chr(0xFFFD))} END"
     numeric = f"element_at(transform(array({code}), c -> {char}), 1)"
     named = f"coalesce(try_element_at({_entity_map_sql()}, rtrim(';', r)), concat('&', r))"
     ref = lit(CHAR_REF_PATTERN)

@@ -6,6 +6,7 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from mailrisk.functions import labels as lab
 from mailrisk.operators import corpus as C
 from mailrisk.operators import profile as P
 from mailrisk.sources import read_table
-from mailrisk.sources.tables import SCHEMAS
+from mailrisk.sources.tables import SCHEMAS, table_path
 
 
 def scan_csv_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,16 +28,21 @@ def scan_json_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed table normalised to (origin, record_id, text, label) by column names."""
-    mail = C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "body", "label")
-    parts = [
-        C.normalized_rows(mail, "mail_raw", "msg_id"),
-        C.normalized_rows(read_table(spark, folder, "mail_feed"), "mail_feed", "row_index"),
-    ]
-    parts = [p for p in parts if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Every landed table normalised to (origin, record_id, text, label) by column names.
+
+    A table that cannot be read, or that lacks a text or a label column, is reported in the log and skipped.
+    """
+    out = spark.createDataFrame([], "origin STRING, record_id BIGINT, text STRING, label INT")
+    for name, key in (("mail_raw", "msg_id"), ("mail_feed", "row_index")):
+        try:
+            rows = spark.read.parquet(table_path(folder, name))
+        except PySparkException as error:
+            C.log.warning("skipping %s, which cannot be read: %s", name, error)
+            continue
+        if name == "mail_raw":
+            rows = C.landed_mail(rows, key, *filter(None, C.schema_choice(rows)))
+        part = C.normalized_rows(rows, name, key)
+        out = out if part is None else out.unionByName(part)
     return out
 
 
@@ -44,7 +50,7 @@ def normalize_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed table: the chosen text and label columns and whether it is usable."""
     rows = []
     for name in SCHEMAS:
-        cols = read_table(spark, folder, name).columns
+        cols = spark.read.parquet(table_path(folder, name)).columns
         text_col = lab.pick_column(cols, lab.TEXT_CANDIDATES)
         label_col = lab.pick_column(cols, lab.LABEL_CANDIDATES)
         rows.append((name, text_col, label_col, text_col is not None and label_col is not None))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from mailrisk.operators import corpus as C
 from mailrisk.operators import links as L
 from mailrisk.operators.reference import load_brands, load_suffix_rules
 from mailrisk.sources import read_table
+from mailrisk.sources.tables import table_state
 from mailrisk.functions import urls as U
 
 
@@ -21,12 +20,17 @@ def composed_mail(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     return C.with_composed(C.landed_mail(read_table(spark, folder, "mail_raw"), *cols))
 
 
+def landed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row with its cleaned, composed text; re-landed copies are still in it."""
+    return C.with_composed(read_table(spark, folder, "mail_raw").select("msg_id", "subject", "body"))
+
+
 _REFERENCE: dict = {}
 
 
 def _reference(spark: SparkSession, folder: str, what: str, load):
-    # The reference tables are small and fixed; read each once per application and folder.
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), what)
+    # The reference tables are small; read each once per application, and again when its files change.
+    key = (spark.sparkContext.applicationId, what, table_state(spark, folder, what))
     if key not in _REFERENCE:
         _REFERENCE[key] = load()
     return _REFERENCE[key]
@@ -34,12 +38,12 @@ def _reference(spark: SparkSession, folder: str, what: str, load):
 
 def rules_of(spark: SparkSession, folder: str):
     """ICANN public-suffix rules of the folder's suffix table."""
-    return _reference(spark, folder, "rules", lambda: load_suffix_rules(read_table(spark, folder, "suffix_rules")))
+    return _reference(spark, folder, "suffix_rules", lambda: load_suffix_rules(read_table(spark, folder, "suffix_rules")))
 
 
 def brands_of(spark: SparkSession, folder: str):
     """Brand labels of the folder's brand table."""
-    return _reference(spark, folder, "brands", lambda: load_brands(read_table(spark, folder, "brand_list")))
+    return _reference(spark, folder, "brand_list", lambda: load_brands(read_table(spark, folder, "brand_list")))
 
 
 def mail_links(spark: SparkSession, folder: str, extra=()) -> DataFrame:
@@ -47,18 +51,23 @@ def mail_links(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     return L.link_rows(mail, "text", ["msg_id", *extra], rules_of(spark, folder))
 
 
+def landed_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The links of every landed row. Copies are dropped by the caller, after it has picked the few columns it needs."""
+    return L.link_rows(landed_texts(spark, folder), "text", ["msg_id"], rules_of(spark, folder))
+
+
 def extract_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Every link-like run of each mail's cleaned text, in order, repeats kept."""
-    mail = composed_mail(spark, folder)
+    mail = landed_texts(spark, folder)
     return mail.select("msg_id", F.posexplode(U.extract_urls(F.col("text"))).alias("pos", "url")).select(
         "msg_id", F.col("pos").cast("int").alias("pos"), "url"
-    )
+    ).distinct()
 
 
 def url_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each extracted link normalised and split into host, path and query."""
-    links = L.link_rows(composed_mail(spark, folder), "text", ["msg_id"], rules_of(spark, folder))
-    return links.select("msg_id", "pos", "normalized", "host", "path", "query", "path_query", "malformed")
+    links = landed_links(spark, folder)
+    return links.select("msg_id", "pos", "normalized", "host", "path", "query", "path_query", "malformed").distinct()
 
 
 def domain_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,32 +79,32 @@ def domain_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def ip_host(spark: SparkSession, folder: str) -> DataFrame:
     """Links whose host is a raw IPv4 address."""
-    return mail_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), "is_ip")
+    return landed_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), "is_ip").distinct()
 
 
 def tld_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Links whose public suffix ends in a frequently abused top-level domain."""
-    return mail_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), "last_tld", "tld_risk")
+    return landed_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), "last_tld", "tld_risk").distinct()
 
 
 def subdomain_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Subdomain label count of each link, ignoring every 'www'."""
-    return mail_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), F.col("depth").cast("int"))
+    return landed_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), F.col("depth").cast("int")).distinct()
 
 
 def redirect_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Links whose path or query carries a redirect marker."""
-    return mail_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), "has_redirect")
+    return landed_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), "has_redirect").distinct()
 
 
 def auth_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Links whose path or query points at a login, verification or account page."""
-    return mail_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), "has_auth")
+    return landed_links(spark, folder).select("msg_id", F.col("pos").cast("int").alias("pos"), "has_auth").distinct()
 
 
 def lookalike_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct link domain label scored by its closest brand."""
-    links = mail_links(spark, folder)
+    links = landed_links(spark, folder)
     return L.lookalike_scores(links.select("domain"), brands_of(spark, folder))
 
 

@@ -10,13 +10,16 @@ from mailrisk.functions import signals as S
 from mailrisk.operators import cascade as K
 from mailrisk.operators import corpus as C
 from mailrisk.operators import links as L
-from mailrisk.plans.link_jobs import brands_of, composed_mail, rules_of
+from mailrisk.plans.link_jobs import brands_of, landed_texts, rules_of
 from mailrisk.sources import read_table
 
 
 def raw_mail(spark: SparkSession, folder: str, extra=()) -> DataFrame:
-    """One row per landed mail id with the raw, uncut text and its lower-case form."""
-    mail = C.landed_mail(read_table(spark, folder, "mail_raw"), "msg_id", "subject", "body", *extra)
+    """Every landed row with the raw, uncut text and its lower-case form.
+
+    Rows that share an id are copies. Jobs drop them once only the signals are left, so texts are never shuffled.
+    """
+    mail = read_table(spark, folder, "mail_raw").select("msg_id", "subject", "body", *extra)
     from mailrisk.functions.text import raw_text
 
     return mail.withColumn("raw", raw_text(F.col("subject"), F.col("body"))).withColumn("low", F.lower("raw"))
@@ -25,32 +28,32 @@ def raw_mail(spark: SparkSession, folder: str, extra=()) -> DataFrame:
 def urgency_score(spark: SparkSession, folder: str) -> DataFrame:
     """Urgency phrase hits and the capped urgency score."""
     m = raw_mail(spark, folder).withColumn("hits", S.phrase_hits(F.col("low"), lexicons.URGENCY).cast("int"))
-    return m.select("msg_id", "hits", S.urgency_from_hits(F.col("hits")).alias("urgency"))
+    return m.select("msg_id", "hits", S.urgency_from_hits(F.col("hits")).alias("urgency")).distinct()
 
 
 def credential_request(spark: SparkSession, folder: str) -> DataFrame:
     """Mail asking for passwords, identity checks or other credentials."""
-    return raw_mail(spark, folder).select("msg_id", S.any_phrase(F.col("low"), lexicons.CREDENTIAL).alias("credential_request"))
+    return raw_mail(spark, folder).select("msg_id", S.any_phrase(F.col("low"), lexicons.CREDENTIAL).alias("credential_request")).distinct()
 
 
 def financial_context(spark: SparkSession, folder: str) -> DataFrame:
     """Financial bucket of each mail, highest risk first."""
-    return raw_mail(spark, folder).select("msg_id", S.financial_context(F.col("low")).alias("financial_context"))
+    return raw_mail(spark, folder).select("msg_id", S.financial_context(F.col("low")).alias("financial_context")).distinct()
 
 
 def generic_greeting(spark: SparkSession, folder: str) -> DataFrame:
     """Mail with an impersonal greeting."""
-    return raw_mail(spark, folder).select("msg_id", S.any_phrase(F.col("low"), lexicons.GENERIC_GREETING).alias("generic_greeting"))
+    return raw_mail(spark, folder).select("msg_id", S.any_phrase(F.col("low"), lexicons.GENERIC_GREETING).alias("generic_greeting")).distinct()
 
 
 def threatening_language(spark: SparkSession, folder: str) -> DataFrame:
     """Mail threatening suspension, closure, deletion or legal action."""
-    return raw_mail(spark, folder).select("msg_id", S.any_phrase(F.col("low"), lexicons.THREAT).alias("threatening"))
+    return raw_mail(spark, folder).select("msg_id", S.any_phrase(F.col("low"), lexicons.THREAT).alias("threatening")).distinct()
 
 
 def delivery_context(spark: SparkSession, folder: str) -> DataFrame:
     """Mail about parcels, deliveries, tracking or customs."""
-    return raw_mail(spark, folder).select("msg_id", S.any_phrase(F.col("low"), lexicons.DELIVERY).alias("delivery"))
+    return raw_mail(spark, folder).select("msg_id", S.any_phrase(F.col("low"), lexicons.DELIVERY).alias("delivery")).distinct()
 
 
 def html_ratio(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,21 +66,21 @@ def html_ratio(spark: SparkSession, folder: str) -> DataFrame:
         F.length("raw").cast("int").alias("text_length"),
         tag_chars(F.col("raw")).cast("int").alias("tag_chars"),
         S.html_ratio(F.col("raw")).alias("html_ratio"),
-    )
+    ).distinct()
 
 
 def text_features(spark: SparkSession, folder: str) -> DataFrame:
     """All eight wording signals of each mail in one pass."""
     m = S.with_text_features(raw_mail(spark, folder), "raw")
-    return m.select("msg_id", *[F.col(c) for c in S.TEXT_FEATURE_COLUMNS]).withColumn(
+    return m.select("msg_id", *[F.col(c) for c in S.TEXT_FEATURE_COLUMNS]).distinct().withColumn(
         "text_length", F.col("text_length").cast("int")
     )
 
 
 def content_guards(spark: SparkSession, folder: str) -> DataFrame:
     """Guard verdicts for mail with no usable content."""
-    m = K.with_guard(composed_mail(spark, folder), "text")
-    return m.select("msg_id", "guard", K.guard_verdict(F.col("guard")).alias("verdict"), K.guard_risk(F.col("guard")).alias("risk_score"))
+    m = K.with_guard(landed_texts(spark, folder), "text")
+    return m.select("msg_id", "guard", K.guard_verdict(F.col("guard")).alias("verdict"), K.guard_risk(F.col("guard")).alias("risk_score")).distinct()
 
 
 def risky_sources_slice(spark: SparkSession, folder: str) -> DataFrame:

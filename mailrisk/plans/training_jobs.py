@@ -23,6 +23,7 @@ from mailrisk.plans.link_jobs import brands_of, rules_of
 from mailrisk.plans.score_jobs import write_json_report
 from mailrisk.session import new_work_path, path_exists
 from mailrisk.sources import read_table
+from mailrisk.sources.tables import table_state
 
 log = logging.getLogger("mailrisk")
 
@@ -30,7 +31,8 @@ _STATE: dict = {}
 
 
 def _key(spark: SparkSession, folder: str, what: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), what)
+    # Landed mail or a changed reference table gives a new key, so nothing stale is served.
+    return (spark.sparkContext.applicationId, what, *(table_state(spark, folder, name) for name in ("mail_raw", "brand_list", "suffix_rules")))
 
 
 def _cached(spark: SparkSession, folder: str, what: str, build):

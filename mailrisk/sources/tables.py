@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailrisk.session import _fs
+
 SCHEMAS = {
     "mail_raw": (
         "msg_id BIGINT, source_file STRING, sender STRING, receiver STRING, sent_at TIMESTAMP, "
@@ -30,6 +32,13 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def table_state(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Path, bytes, files and time of change of a table; differs once files are added, removed or replaced."""
+    fs, path = _fs(spark, table_path(folder, name))
+    size = fs.getContentSummary(path)
+    return str(fs.makeQualified(path)), size.getLength(), size.getFileCount(), fs.getFileStatus(path).getModificationTime()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table from ``folder`` with its declared schema."""
     path = table_path(folder, name)

@@ -27,3 +27,11 @@ def test_link_roll_up_uses_only_the_batched_similarity_udf(spark, sf001):
 def test_score_metrics_aggregate_before_sorting(spark, sf001):
     plan = plan_of(score_jobs.roc_auc(spark, sf001))
     assert "HashAggregate" in plan and "Window" in plan
+
+
+def test_texts_are_not_shuffled_for_signals(spark, sf001):
+    for job in (signal_jobs.text_features, signal_jobs.content_guards, link_jobs.tld_risk):
+        tree = plan_of(job(spark, sf001))
+        shuffled = tree[:tree.index("Exchange hashpartitioning")].splitlines()[-1] + tree[tree.index("Exchange hashpartitioning"):].splitlines()[0]
+        assert "msg_id" in shuffled and "subject" not in shuffled and "body" not in shuffled
+        assert tree.count("Exchange hashpartitioning") == 1

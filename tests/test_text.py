@@ -102,3 +102,10 @@ def test_hostile_tags_neither_crash_nor_hang(spark):
     rows = [(1, "<a " + "x" * 18000 + ">shown"), (2, "<a " + "k='v' " * 400 + "shown")]  # made up for the test
     out = {r.id: r.text for r in with_clean_text(spark.createDataFrame(rows, "id int, raw string"), "raw", "text").collect()}
     assert out[1] == "shown" and out[2].endswith("shown")
+
+
+def test_all_character_references_are_decoded(spark):
+    # Made up for the test: references of every kind, some of them malformed.
+    body = "<p>it&apos;s&nbsp &check; &#146;x&#x80; &amp &copy2 &nosuch; &bsol;</p>"
+    row = with_visible_text(spark.createDataFrame([(body,)], "body STRING"), "body", "out").first()
+    assert row.out.strip() == "it's\xa0 ✓ ’x€ & \xa92 &nosuch; \\"
