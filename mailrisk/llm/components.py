@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +13,56 @@ from pyspark.sql import functions as F
 from mailrisk.llm.storage import Workspace
 
 PIVOTS = 16
+LINKS_PER_TASK = 1 << 18
 
 
 def checksum(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
 
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest links that connect what the links a-b connect: from each node to the smallest that it reaches."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y, label = at[:len(a)], at[len(a):], np.arange(len(nodes))
+    while (label[x] != label[y]).any():
+        low = np.minimum(label[x], label[y])
+        for side in (x, y):
+            np.minimum.at(label, label[side], low)
+            np.minimum.at(label, side, low)
+        label = label[label]
+    other = label != np.arange(len(nodes))
+    return nodes[other], nodes[label[other]]
+
+
+def shorten(links: DataFrame) -> DataFrame:
+    """Replace the links of each task by stars around the smallest node that they reach: high, low.
+
+    A task takes ``LINKS_PER_TASK`` links or so at a time, however many there are in all.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append((batch["a"].to_numpy(), batch["b"].to_numpy()))
+                n += batch.num_rows
+            if n >= LINKS_PER_TASK or batch is None and n:
+                high, low = forest(*map(np.concatenate, zip(*held)))
+                yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(low)], ["high", "low"])
+                held, n = [], 0
+
+    tasks = -(-links.count() // LINKS_PER_TASK)
+    return links.select(F.col("a").cast("long"), F.col("b").cast("long")).coalesce(max(1, tasks)).mapInArrow(run, "high long, low long")
+
+
 def connected_components(links: DataFrame, space: Workspace) -> DataFrame:
     """Smallest reachable node of each linked node, itself included: node, component.
 
-    ``links`` has integer columns a and b. A large star ties the larger neighbours of a
-    node to the smallest of all its neighbours, a small star does so with the smaller ones.
-    They alternate until every node hangs on the smallest of its component.
+    ``links`` is a stored table with integer columns a and b. Tasks first shorten the links they read.
+    Then a large star ties the larger neighbours of a node to the smallest of all its
+    neighbours, and a small star does so with the smaller ones. They alternate until every
+    node hangs on the smallest of its component.
     """
-    pairs = space.store(links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    pairs = space.store(shorten(links.where("a != b")).distinct())
     before = checksum(pairs)
     while True:
         least = space.store(pairs.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least")))

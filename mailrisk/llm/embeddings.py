@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailrisk.llm.components import connected_components, sorted_groups
+from mailrisk.llm.components import connected_components, forest, sorted_groups
 from mailrisk.llm.storage import Workspace
 
 
@@ -65,20 +65,6 @@ def fit(sample: np.ndarray, lists: int, subspaces: int = 8) -> Quantiser:
     return Quantiser(centres, [k_means(part, 256) for part in np.array_split(residuals, min(subspaces, unit.shape[1]), axis=1)])
 
 
-def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest links that connect what the links a-b connect."""
-    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y, label = at[:len(a)], at[len(a):], np.arange(len(nodes))
-    while (label[x] != label[y]).any():
-        low = np.minimum(label[x], label[y])
-        for side in (x, y):
-            np.minimum.at(label, label[side], low)
-            np.minimum.at(label, side, low)
-        label = label[label]
-    other = label != np.arange(len(nodes))
-    return nodes[other], nodes[label[other]]
-
-
 def probe(classes: DataFrame, quantiser: Quantiser, probes: int) -> DataFrame:
     """A row for each vector and list that it probes. Its own list is the first of ``near``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
