@@ -35,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a ten-word passage of a benchmark item."""
-    found = decontamination.contaminated_spans(docs, jobs.table(spark, folder, "benchmark"), width=10)
-    return docs.join(found.where(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return decontamination.without_contaminated(docs, jobs.table(spark, folder, "benchmark"), width=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

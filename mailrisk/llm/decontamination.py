@@ -31,15 +31,11 @@ def item_windows(items: DataFrame, width: int) -> DataFrame:
         "item_id", F.array_join(F.slice("words", F.col("start"), F.col("length")), " ").alias("window"), "length").distinct()
 
 
-def contaminated_spans(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
-    """Find all occurrences of item windows of ``width`` words in whole documents.
+def exact_matches(documents: DataFrame, windows: DataFrame, space: Workspace) -> DataFrame:
+    """The documents as structs ``row``, with n_words and the windows that occur: exact, an array of start, length, window.
 
-    Returns doc_id, n_words, and spans: an array of start (counted from 0), length and
-    item_ids. An item of fewer words is one window. Null or wordless texts and items match nothing, and items
-    with a null item_id are left out. A repeated doc_id must belong to copies of one text.
+    Whole texts are shuffled once at most, and as texts, which are smaller than arrays of their words.
     """
-    space = Workspace(documents.sparkSession, "decontamination")
-    windows = space.store(item_windows(items, width))
     texts = documents.select("doc_id", words(F.col("text")).alias("words"))
     parts = windows.select("window", "length").distinct().select("window", "length", F.posexplode(F.split("window", " ")).alias("offset", "word"))
     vocabulary = space.store(parts.select("word").distinct())
@@ -48,12 +44,33 @@ def contaminated_spans(documents: DataFrame, items: DataFrame, width: int = 10)
     prefixes = space.store(parts.join(frequency, "word", "left").groupBy("window", "length").agg(rarest.alias("token")).select(
         "window", "length", F.col("token.word").alias("word"), F.col("token.offset").alias("offset")))
     tokens = space.store(prefixes.select("word").distinct())
-    found = texts.select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word")).join(tokens, "word")
+    found = texts.where("doc_id is not null").select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word")).join(tokens, "word")
     fits = (F.col("at") >= F.col("offset")) & (F.col("at") - F.col("offset") + F.col("length") <= F.col("n_words"))
     candidates = found.join(prefixes, "word").where(fits).select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "length", "window")
     candidates = candidates.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "window")).alias("candidates"))
+    joined = documents.select(F.struct("*").alias("row")).join(candidates, F.col("row.doc_id") == F.col("doc_id"), "left")
     exact = F.filter("candidates", lambda c: F.array_join(F.slice("words", c["start"] + 1, c["length"]), " ") == c["window"])
-    checked = space.store(texts.join(candidates, "doc_id", "left").select("doc_id", F.size("words").alias("n_words"), F.coalesce(exact, F.array()).alias("exact")))
+    return joined.select("row", "candidates", words(F.col("row.text")).alias("words")).select(
+        "row", F.size("words").alias("n_words"), F.coalesce(exact, F.array()).alias("exact"))
+
+
+def without_contaminated(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """Leave out the documents in which ``contaminated_spans`` finds a span; the others keep all columns, as do those with a null doc_id."""
+    space = Workspace(documents.sparkSession, "decontamination")
+    found = exact_matches(documents, space.store(item_windows(items, width)), space)
+    return found.where(F.size("exact") == 0).select("row.*")
+
+
+def contaminated_spans(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """Find all occurrences of item windows of ``width`` words in whole documents.
+
+    Returns doc_id, n_words, and spans: an array of start (counted from 0), length and
+    item_ids. An item of fewer words is one window. Null or wordless texts and items match nothing, and items
+    with a null item_id are left out. Documents with a null doc_id match nothing. A repeated doc_id must belong to copies of one text.
+    """
+    space = Workspace(documents.sparkSession, "decontamination")
+    windows = space.store(item_windows(items, width))
+    checked = space.store(exact_matches(documents.select("doc_id", "text"), windows, space).select("row.doc_id", "n_words", "exact"))
     owners = windows.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     spans = checked.select("doc_id", F.explode("exact").alias("span")).select("doc_id", "span.*").distinct().join(owners, "window")
     spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length", "item_ids"))).alias("spans"))

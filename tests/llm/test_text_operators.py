@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mailrisk.llm import decontamination, embeddings, lines, near_duplicates, packing, passages, quality, token_counts, toxicity, url_filters
@@ -49,6 +50,10 @@ def test_contaminated_spans(spark, odd, empty):
     found = {row.doc_id: [(s.start, s.length, s.item_ids) for s in row.spans] for row in decontamination.contaminated_spans(odd, items, width=2).collect()}
     assert found[1] == [(3, 2, [1]), (4, 2, [1])] and found[6] == [(0, 2, [2])] and found[4] == found[5] == found[7] == []
     assert decontamination.contaminated_spans(empty, items).count() == 0
+    clash = odd.withColumn("words", F.lit("clash")).withColumn("exact", F.lit(1)).withColumn("candidates", F.lit(None).cast("string"))
+    kept = decontamination.without_contaminated(clash, items, width=2)
+    assert kept.columns == clash.columns and {row.doc_id for row in kept.collect()} == {None, 4, 5, 7}
+    assert decontamination.without_contaminated(empty, items).count() == 0
 
 
 def test_repeated_passages(odd, empty):
