@@ -49,9 +49,13 @@ def exact_matches(documents: DataFrame, windows: DataFrame, space: Workspace) ->
     candidates = found.join(prefixes, "word").where(fits).select("doc_id", (F.col("at") - F.col("offset")).alias("start"), "length", "window")
     candidates = candidates.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "window")).alias("candidates"))
     joined = documents.select(F.struct("*").alias("row")).join(candidates, F.col("row.doc_id") == F.col("doc_id"), "left")
-    exact = F.filter("candidates", lambda c: F.array_join(F.slice("words", c["start"] + 1, c["length"]), " ") == c["window"])
-    return joined.select("row", "candidates", words(F.col("row.text")).alias("words")).select(
-        "row", F.size("words").alias("n_words"), F.coalesce(exact, F.array()).alias("exact"))
+
+    def compare(split: Column) -> Column:
+        exact = F.filter("candidates", lambda c: F.array_join(F.slice(split, c["start"] + 1, c["length"]), " ") == c["window"])
+        return F.struct(F.size(split).alias("n_words"), F.coalesce(exact, F.array()).alias("exact"))
+
+    # As an argument of a lambda, the words are split once a text and not once a candidate.
+    return joined.select("row", F.transform(F.array(words(F.col("row.text"))), compare)[0].alias("found")).select("row", "found.n_words", "found.exact")
 
 
 def without_contaminated(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
