@@ -132,7 +132,11 @@ def link_within(members: DataFrame, contents: DataFrame, linked: Callable, space
     a task of its own together with a few pivots of the whole group. Nodes that this leaves
     apart from their group's largest part are then compared with every block, in blocks themselves.
     """
-    filled = space.store(members.join(contents, "node").select("group", "node", "content"))
+    return link_rows(space.store(members.join(contents, "node").select("group", "node", "content")), linked, space, most_rows, most_bytes)
+
+
+def link_rows(filled: DataFrame, linked: Callable, space: Workspace, most_rows: int = 4096, most_bytes: int = 16 << 20) -> DataFrame:
+    """``link_within`` for a stored table of group, node and content."""
     sizes = space.store(filled.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.length("content")).alias("bytes")).select(
         "group", "n", F.greatest(F.ceil(F.col("n") / most_rows), F.ceil(F.col("bytes") / most_bytes)).alias("blocks")).where("blocks > 1"))
     if sizes.isEmpty():

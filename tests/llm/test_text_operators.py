@@ -62,6 +62,15 @@ def test_repeated_passages(odd, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_of_filled_in_templates_find_their_copies(spark):
+    # Made-up letters: 20 notices of 60 words with a name and a date, each filling used in two of 10 letters.
+    notices = [[f"notice{n}x{k}" for k in range(60)] for n in range(20)]
+    letter = lambda i: " ".join([*(f"a{i}x{k}" for k in range(30)), *notices[i // 10][:20], f"name{i // 2}", *notices[i // 10][21:40], f"date{i // 2}", *notices[i // 10][41:], *(f"b{i}x{k}" for k in range(30))])
+    docs = spark.createDataFrame([(i, letter(i)) for i in range(200)], "doc_id long, text string")
+    found = {(row.doc_id, row.start, row.end, row.source_id) for row in passages.repeated_passages(docs).collect()}
+    assert {(i, 30, 90, i ^ 1) for i in range(200)} <= found
+
+
 def test_cached_tokenizer_equals_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's A's 'S, don't!", None, "", "<|endoftext|>a<|endoftext|>", "é,É “a”b—c", "12,3a4 \x1ca\x1fb\xa0c", PROSE]
