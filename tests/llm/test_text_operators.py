@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from mailrisk.llm import decontamination, embeddings, lines, near_duplicates, packing, passages, quality, token_counts, toxicity, url_filters
 from mailrisk.llm.tokens import CachedTokenizer
+from mailrisk.llm.words import shingle_fingerprints
 from mailrisk.session import new_work_path
 
 DOCS = "doc_id long, text string, n_lines string"
@@ -71,6 +72,19 @@ def test_passages_of_filled_in_templates_find_their_copies(spark):
     assert {(i, 30, 90, i ^ 1) for i in range(200)} <= found
 
 
+def test_lightly_edited_passage_is_found_beside_a_heavily_edited_one():
+    words = np.arange(1, 801, dtype=np.uint64)
+    edited = words.copy()
+    edited[5:400:10] += np.uint64(1000)
+    edited[420::40] += np.uint64(1000)
+    a, b = (shingle_fingerprints(text, np.array([0, 800]), 5)[0] for text in (words, edited))
+    found = passages.common_passages(a, b, 46, 75)
+    assert set(range(400, 796)) <= {at for start, end, *_ in found for at in range(start, end)}
+    for start, end, other, last in found:
+        x, y = set(a[start:end].tolist()), set(b[other:last].tolist())
+        assert end - start >= 46 and len(x & y) >= 0.75 * len(x | y)
+
+
 def test_cached_tokenizer_equals_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's A's 'S, don't!", None, "", "<|endoftext|>a<|endoftext|>", "é,É “a”b—c", "12,3a4 \x1ca\x1fb\xa0c", PROSE]
