@@ -72,6 +72,16 @@ def test_passages_of_filled_in_templates_find_their_copies(spark):
     assert {(i, 30, 90, i ^ 1) for i in range(200)} <= found
 
 
+def test_no_changed_passage_is_missed(spark):
+    # Made-up texts: passages of 60 words in pairs, with two words changed in every second one.
+    def text(i):
+        passage = ["changed" if i % 2 and k in (28, 30) else f"p{i // 2}x{k}" for k in range(60)]
+        return " ".join([*(f"a{i}x{k}" for k in range(40)), *passage, *(f"b{i}x{k}" for k in range(40))])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(2000)], "doc_id long, text string")
+    assert {row.doc_id for row in passages.repeated_passages(docs).collect()} == set(range(2000))
+
+
 def test_lightly_edited_passage_is_found_beside_a_heavily_edited_one():
     words = np.arange(1, 801, dtype=np.uint64)
     edited = words.copy()
