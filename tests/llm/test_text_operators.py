@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mailrisk.llm import decontamination, embeddings, lines, near_duplicates, packing, passages, quality, token_counts, toxicity, url_filters
 from mailrisk.llm.tokens import CachedTokenizer
 from mailrisk.llm.words import shingle_fingerprints
@@ -34,6 +35,12 @@ def test_near_duplicates(odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, odd):
+    kept = corpus_pipeline.drop_near_duplicates(spark, odd, "")
+    assert kept.columns == odd.columns
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 4, 5, 6, 7, None]
+
+
 def test_frequent_lines_are_counted_over_all_batches(spark):
     rows = [(i, f"Shared \nown {i}\n\n") for i in range(6)] + [(6, "\tSHARED"), (7, None), (8, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
