@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrisk.llm import decontamination, embeddings, lines, near_duplicates, packing, passages, quality, token_counts, toxicity, url_filters
+from mailrisk.llm import decontamination, embeddings, filter_audit, language_model, lines, middle, near_duplicates, packing, passages, quality, token_counts, toxicity, url_filters
+from mailrisk.llm.storage import Workspace
 from mailrisk.session import new_work_path
 from mailrisk.sources.tables import table_path
 
@@ -93,3 +94,22 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that documents share, each with a document that has it too."""
     return passages.repeated_passages(table(spark, folder, "documents"), words=50)
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, form and checksums of each document after it is rearranged for fill-in-the-middle training."""
+    frames = middle.store_frames(table(spark, folder, "documents"), new_work_path(spark, "text-frames"))
+    return middle.digests(middle.rearrange(frames))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under models of bytes and of words, learned from four fifths of them."""
+    other = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scores = language_model.score_texts(table(spark, folder, "documents"), ~other)
+    return scores.select("doc_id", other.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order of the filters."""
+    failures = filter_audit.failed_filters(table(spark, folder, "documents"), Workspace(spark, "filter-audit"))
+    return filter_audit.filter_interactions(failures, table(spark, folder, "labels"))
