@@ -36,6 +36,7 @@ NEAR = 2
 END = bytes(DEPTH)
 END_WORD = -1
 BLOCK_BYTES = 32 << 20
+PART_BYTES = 1 << 20
 # A-Z count as a-z. A zero byte ends a text; within one it becomes 255, which UTF-8 never uses.
 READ_AS = bytes.maketrans(f"{ascii_uppercase}\0".encode(), ascii_lowercase.encode() + b"\xff")
 LEVEL = "node long, zeros double, ones double, mixed double, share double"
@@ -87,7 +88,7 @@ def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the texts of a task so that about ``BLOCK_BYTES`` share a block."""
     block, held = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", PART_BYTES):
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(part.num_rows, block))], [*part.schema.names, "block"])
             held += part["text"].nbytes
             if held >= BLOCK_BYTES:
@@ -103,7 +104,7 @@ def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     block, parts = -1, []
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", PART_BYTES):
             blocks = part["block"].to_numpy()
             for start, end in zip(at := [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)], at[1:]):
                 if blocks[start] != block:
@@ -255,8 +256,8 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     space = Workspace(documents.sparkSession, "language-model")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    texts = space.store(rows.mapInArrow(in_blocks, "doc_id long, text string, training boolean, block long"))
-    asked = space.store(texts.select("block", "text", "training").mapInArrow(block_keys, "block long, key long, n long"))
+    texts = space.store(rows.mapInArrow(in_blocks, "doc_id long, text string, training boolean, block long"), "zstd")
+    asked = space.store(texts.select("block", "text", "training").mapInArrow(block_keys, "block long, key long, n long"), "zstd")
     counts = space.store(asked.groupBy("key").agg(F.sum("n").alias("n")))
     n_all, kinds = counts.where("key < 0 and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequency = F.log10((F.col("n") + 0.5) / (n_all + 0.5 * (kinds + 1)))
@@ -271,7 +272,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
         out = []
         for batch in texts.select(["doc_id", "text"]).to_batches():
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PART_BYTES):
                 n = part.num_rows
                 codes, owner = sequences(part["text"])
                 lengths = np.bincount(owner, minlength=n)

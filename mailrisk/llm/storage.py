@@ -17,12 +17,12 @@ class Workspace:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.root, self.made, self.count = spark, new_work_path(spark, name), [], 0
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, compression: str = "snappy") -> DataFrame:
         """Write ``rows`` and return the written table."""
         path = f"{self.root}/{self.count}"
         self.count += 1
         self.made.append(path)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def clear(self, *keep: DataFrame) -> None:

@@ -103,5 +103,5 @@ def test_blocks_share_one_model(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"text number {i % 7} of many") for i in range(300)], "doc_id long, text string").coalesce(2)
     whole = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 200).collect()}
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 100)
-    monkeypatch.setattr("mailrisk.llm.words.SLICE_BYTES", 50)
+    monkeypatch.setattr(language_model, "PART_BYTES", 50)
     assert {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 200).collect()} == pytest.approx(whole)
