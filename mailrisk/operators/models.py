@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from mailrisk.operators import sampling, terms
 from mailrisk.operators.links import URL_VECTOR_ORDER
+from mailrisk.session import new_work_path
 
 TEXT_C = 5.0
 META_C = 1.0
@@ -96,90 +97,74 @@ def _vector_udf(size: int):
 
 
 class TextModel:
-    """Stage 1: vocabulary and IDF, a full-train model and five calibrated fold models."""
+    """Stage 1: a linear model over weighted terms, with five calibrated fold models beside it.
 
-    def __init__(self, vocab: DataFrame, n_docs: int, full: LogisticRegressionModel, folds: list):
-        self.vocab = vocab
-        self.n_docs = n_docs
-        self.full = full
-        self.folds = folds  # [(LogisticRegressionModel, a, b)]
+    ``weights`` holds term, df and one coefficient per model, the uncalibrated one first. It has
+    ``terms.MAX_TERMS`` rows at most, so scoring joins it by broadcast.
+    """
 
-    @property
-    def size(self) -> int:
-        return int(self.vocab.count())
-
-    def features(self, docs: DataFrame, size: int | None = None) -> DataFrame:
-        """(email_id, features) sparse TF-IDF vectors over the model's vocabulary."""
-        size = size or self.size
-        ngrams = terms.text_ngrams(docs)
-        w = terms.tfidf_weights(ngrams, self.vocab, self.n_docs)
-        per_doc = w.groupBy("email_id").agg(F.collect_list(F.struct("idx", "weight")).alias("p"))
-        vec = per_doc.select("email_id", _vector_udf(size)(F.col("p.idx"), F.col("p.weight")).alias("features"))
-        empty = docs.select("email_id").join(per_doc.select("email_id"), "email_id", "left_anti")
-        empty_vec = _vector_udf(size)(F.array().cast("array<int>"), F.array().cast("array<double>"))
-        return vec.unionByName(empty.select("email_id", empty_vec.alias("features")))
+    def __init__(self, weights: DataFrame, n_docs: int, intercepts: list, platt: list):
+        self.weights, self.n_docs, self.intercepts, self.platt = weights, n_docs, intercepts, platt
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """(email_id, raw_score, score): uncalibrated and calibrated phishing probability."""
-        feats = self.features(docs.select("email_id", "text"))
-        out = self.full.transform(feats).select("email_id", "features", _phish_probability().alias("raw_score"))
-        cal = []
-        for i, (m, a, b) in enumerate(self.folds):
-            m = m.copy()
-            m.setRawPredictionCol(f"raw{i}").setProbabilityCol(f"prob{i}").setPredictionCol(f"pred{i}")
-            out = m.transform(out)
-            cal.append(1 / (1 + F.exp(F.lit(a) * _margin(f"raw{i}") + F.lit(b))))
-        calibrated = sum(cal[1:], cal[0]) / len(cal)
-        return out.select("email_id", "raw_score", calibrated.alias("score"))
+        """(email_id, raw_score, score): uncalibrated and calibrated phishing probability of each text."""
+        # One shuffle by document serves the term counts and the sums.
+        found = docs.select("email_id", "text").repartition("email_id").select("email_id", F.explode_outer(F.expr(terms.term_array_sql("text", terms.english_stop_words()))).alias("term"))
+        counted = found.groupBy("email_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+        weighed = counted.join(F.broadcast(self.weights), "term", "left").withColumn("raw", terms.raw_weight(F.lit(self.n_docs)))
+        sums = weighed.groupBy("email_id").agg(
+            F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"), *(F.sum(F.col("raw") * F.col("coefficients")[k]).alias(f"sum{k}") for k in range(len(self.intercepts))))
+        margins = [F.coalesce(F.col(f"sum{k}") / F.col("norm"), F.lit(0.0)) + F.lit(b) for k, b in enumerate(self.intercepts)]
+        calibrated = [1 / (1 + F.exp(F.lit(a) * m + F.lit(b))) for m, (a, b) in zip(margins[1:], self.platt)]
+        return sums.select("email_id", _sigmoid(margins[0]).alias("raw_score"), (sum(calibrated[1:], calibrated[0]) / len(calibrated)).alias("score"))
 
     def save(self, path: str) -> None:
-        self.vocab.write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
-        self.full.write().overwrite().save(os.path.join(path, "full"))
-        params = []
-        for i, (m, a, b) in enumerate(self.folds):
-            m.write().overwrite().save(os.path.join(path, f"fold{i}"))
-            params.append({"a": a, "b": b})
-        meta = {"n_docs": self.n_docs, "folds": params}
-        spark = self.vocab.sparkSession
-        spark.createDataFrame([(json.dumps(meta),)], "value STRING").coalesce(1).write.mode("overwrite").text(os.path.join(path, "params"))
+        self.weights.coalesce(1).write.parquet(os.path.join(path, "terms"))
+        _save_params(self.weights.sparkSession, path, {"n_docs": self.n_docs, "intercepts": self.intercepts, "platt": self.platt})
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "TextModel":
-        meta = json.loads(spark.read.text(os.path.join(path, "params")).first().value)
-        vocab = spark.read.parquet(os.path.join(path, "vocabulary"))
-        full = LogisticRegressionModel.load(os.path.join(path, "full"))
-        folds = [
-            (LogisticRegressionModel.load(os.path.join(path, f"fold{i}")), p["a"], p["b"]) for i, p in enumerate(meta["folds"])
-        ]
-        return TextModel(vocab, meta["n_docs"], full, folds)
+        p = _load_params(spark, path)
+        return TextModel(spark.read.parquet(os.path.join(path, "terms")), p["n_docs"], p["intercepts"], p["platt"])
+
+
+def _save_params(spark: SparkSession, path: str, params: dict) -> None:
+    spark.createDataFrame([(json.dumps(params),)], "value STRING").coalesce(1).write.text(os.path.join(path, "params"))
+
+
+def _load_params(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(os.path.join(path, "params")).first().value)
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared work folder and reread them, in as few partitions as their size allows."""
+    path = new_work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def fit_text_model(train: DataFrame, folds: DataFrame, c: float = TEXT_C) -> TextModel:
     """Fit stage 1 on training rows (email_id, text, label) with their calibration folds."""
-    train = train.select("email_id", "text", "label")
-    ngrams = terms.text_ngrams(train)
-    vocab = terms.vocabulary(ngrams).cache()
-    n_docs = train.count()
-    model = TextModel(vocab, n_docs, None, [])
-    size = model.size
-    feats = model.features(train, size).join(train.select("email_id", "label"), "email_id")
-    feats = feats.join(folds.select("email_id", "fold"), "email_id").cache()
+    ngrams = _stored(terms.text_ngrams(train), "terms")
+    vocab = _stored(terms.vocabulary(ngrams), "vocabulary")
+    n_docs, size = train.count(), vocab.count()
+    weights = terms.tfidf_weights(ngrams, vocab, n_docs).groupBy("email_id").agg(F.collect_list(F.struct("idx", "weight")).alias("p"))
+    rows = folds.select("email_id", "fold", "label").join(weights, "email_id", "left")
+    vectors = _stored(rows.select("fold", "label", _vector_udf(size)(F.col("p.idx"), F.col("p.weight")).alias("features")), "term-vectors")
 
     def fold_fit(k):
         if k < 0:
-            return _fit_balanced(feats, c)
-        m = _fit_balanced(feats.where(F.col("fold") != k), c)
-        margins = m.transform(feats.where(F.col("fold") == k)).select(_margin().alias("margin"), "label")
-        a, b = platt_params(margins)
-        return (m, a, b)
+            return _fit_balanced(vectors, c), None
+        m = _fit_balanced(vectors.where(F.col("fold") != k), c)
+        return m, platt_params(m.transform(vectors.where(F.col("fold") == k)).select(_margin().alias("margin"), "label"))
 
     # The six fits are independent and each optimizer step is a small job, so they
     # are submitted concurrently to keep the cluster's task slots busy.
-    results = _in_parallel(fold_fit, [-1, *range(FOLDS)])
-    model.full = results[0]
-    model.folds.extend(results[1:])
-    feats.unpersist()
-    return model
+    fits = _in_parallel(fold_fit, [-1, *range(FOLDS)])
+    columns = [m.coefficients.toArray() for m, _ in fits]
+    coefficients = train.sparkSession.createDataFrame(
+        [(i, [float(x) for x in row]) for i, row in enumerate(zip(*columns))], "idx INT, coefficients ARRAY<DOUBLE>")
+    return TextModel(vocab.join(coefficients, "idx").select("term", "df", "coefficients"), n_docs, [float(m.intercept) for m, _ in fits], [platt for _, platt in fits[1:]])
 
 
 def _in_parallel(fn, items, workers: int = FOLDS + 1):
@@ -192,27 +177,33 @@ def _in_parallel(fn, items, workers: int = FOLDS + 1):
 class UrlModel:
     """Random forest over the nine URL values; 0 for mail without links."""
 
-    def __init__(self, forest: RandomForestClassificationModel):
-        self.forest = forest
+    def __init__(self, forest: RandomForestClassificationModel, order: tuple = URL_VECTOR_ORDER):
+        self.forest, self.order = forest, tuple(order)
+
+    @property
+    def depth(self) -> int:
+        """Largest depth that its trees were allowed."""
+        return self.forest.getOrDefault("maxDepth")
 
     def score(self, feats: DataFrame, key: str = "email_id") -> DataFrame:
         """(key, url_score) for rows carrying the URL feature columns and has_url."""
-        vec = F.array(*[F.col(c).cast("double") for c in URL_VECTOR_ORDER])
+        vec = F.array(*[F.col(c).cast("double") for c in self.order])
         rows = feats.select(key, "has_url", array_to_vector(vec).alias("features"))
         out = self.forest.transform(rows)
         return out.select(key, F.when(F.col("has_url"), _phish_probability()).otherwise(F.lit(0.0)).alias("url_score"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         imp = self.forest.featureImportances.toArray().tolist() if self.forest.getNumTrees > 0 else [0.0] * 9
-        rows = sorted(zip(URL_VECTOR_ORDER, imp), key=lambda r: (-r[1], r[0]))
+        rows = sorted(zip(self.order, imp), key=lambda r: (-r[1], r[0]))
         return spark.createDataFrame([(n, float(v), i + 1) for i, (n, v) in enumerate(rows)], "feature STRING, importance DOUBLE, rank INT")
 
     def save(self, path: str) -> None:
-        self.forest.write().overwrite().save(path)
+        self.forest.write().save(os.path.join(path, "forest"))
+        _save_params(SparkSession.getActiveSession(), path, {"features": list(self.order), "depth": self.depth})
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "UrlModel":
-        return UrlModel(RandomForestClassificationModel.load(path))
+        return UrlModel(RandomForestClassificationModel.load(os.path.join(path, "forest")), _load_params(spark, path)["features"])
 
 
 def fit_url_model(train: DataFrame, trees: int = URL_TREES, depth: int = URL_DEPTH, seed: int = SEED) -> UrlModel:
@@ -273,13 +264,11 @@ class MetaModel:
             lr.write().overwrite().save(os.path.join(path, f"lr{i}"))
             iso.write().overwrite().save(os.path.join(path, f"iso{i}"))
             params.append({"means": list(means), "stds": list(stds)})
-        spark = SparkSession.getActiveSession()
-        body = json.dumps({"features": list(META_FEATURES), "folds": params})
-        spark.createDataFrame([(body,)], "value STRING").coalesce(1).write.mode("overwrite").text(os.path.join(path, "params"))
+        _save_params(SparkSession.getActiveSession(), path, {"features": list(META_FEATURES), "folds": params})
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "MetaModel":
-        meta = json.loads(spark.read.text(os.path.join(path, "params")).first().value)
+        meta = _load_params(spark, path)
         folds = []
         for i, p in enumerate(meta["folds"]):
             lr = LogisticRegressionModel.load(os.path.join(path, f"lr{i}"))
@@ -299,7 +288,8 @@ def standardize_stats(rows: DataFrame, n: int = len(META_FEATURES)) -> tuple:
 
 def fit_meta_model(train: DataFrame, folds: DataFrame, c: float = META_C) -> MetaModel:
     """Fit the meta model on rows (email_id, label, meta) with their calibration folds."""
-    rows = train.select("email_id", "label", "meta").join(folds.select("email_id", "fold"), "email_id").cache()
+    rows = train.select("email_id", "label", "meta").join(folds.select("email_id", "fold"), "email_id")
+    rows = _stored(rows, "meta-folds")
 
     def fold_fit(k):
         fit_rows = rows.where(F.col("fold") != k)
@@ -310,9 +300,7 @@ def fit_meta_model(train: DataFrame, folds: DataFrame, c: float = META_C) -> Met
         iso = IsotonicRegression(featuresCol="x", labelCol="label", isotonic=True).fit(p)
         return (means, stds, lr, iso)
 
-    out = _in_parallel(fold_fit, list(range(FOLDS)))
-    rows.unpersist()
-    return MetaModel(out)
+    return MetaModel(_in_parallel(fold_fit, list(range(FOLDS))))
 
 
 def meta_coefficients(train: DataFrame, c: float = META_C) -> list:

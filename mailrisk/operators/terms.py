@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailrisk.functions.sql import in_list, lit
@@ -53,13 +53,17 @@ def vocabulary(ngrams: DataFrame, max_terms: int = MAX_TERMS, min_df: int = MIN_
     return top.select("term", "df", "cf", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("idx"))
 
 
+def raw_weight(n_docs) -> Column:
+    """Weight of a term before documents are normalised, from its columns tf and df."""
+    return (1 + F.log(F.col("tf"))) * (F.log((1 + n_docs) / (1 + F.col("df"))) + 1)
+
+
 def tfidf_weights(ngrams: DataFrame, vocab: DataFrame, n_docs) -> DataFrame:
     """(email_id, term, weight): (1 + ln tf) * (ln((1 + N) / (1 + df)) + 1), L2-normalised per document.
 
     ``vocab`` is capped at ``MAX_TERMS`` rows, which bounds the broadcast.
     """
     v = F.broadcast(vocab.select("term", "df", "idx"))
-    raw = (1 + F.log(F.col("tf"))) * (F.log((1 + F.lit(n_docs)) / (1 + F.col("df"))) + 1)
-    rows = ngrams.join(v, "term").withColumn("raw", raw)
+    rows = ngrams.join(v, "term").withColumn("raw", raw_weight(F.lit(n_docs)))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("email_id")))
     return rows.select("email_id", "term", "idx", (F.col("raw") / norm).alias("weight"))

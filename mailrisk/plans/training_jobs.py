@@ -8,20 +8,20 @@ the life of the process, so scoring jobs load them instead of retraining.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrisk.functions import signals as S
 from mailrisk.operators import corpus as C
 from mailrisk.operators import links as L
 from mailrisk.operators import metrics as M
 from mailrisk.operators import models as ML
 from mailrisk.operators import sampling, terms
+from mailrisk.operators.registry import ModelRegistry
+from mailrisk.operators.training import CascadeTraining
 from mailrisk.plans.link_jobs import brands_of, rules_of
 from mailrisk.plans.score_jobs import write_json_report
-from mailrisk.session import new_work_path, path_exists
+from mailrisk.session import new_work_path
 from mailrisk.sources import read_table
 from mailrisk.sources.tables import table_state
 
@@ -42,39 +42,27 @@ def _cached(spark: SparkSession, folder: str, what: str, build):
     return _STATE[key]
 
 
-def corpus_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus of the landed mail, written once and reread."""
+def training(spark: SparkSession, folder: str) -> CascadeTraining:
+    """The training run over the corpus of the landed mail; its tables and models are made once."""
     def build():
-        return C.build_corpus(spark, read_table(spark, folder, "mail_raw"))
-    return _cached(spark, folder, "corpus", build)
-
-
-def split_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The split assignment, written once and read by every training job."""
-    def build():
-        path = new_work_path(spark, "split")
-        sampling.stratified_split(corpus_table(spark, folder)).write.parquet(path)
-        return spark.read.parquet(path)
-    return _cached(spark, folder, "split", build)
-
-
-def corpus_with_split(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_table(spark, folder).join(split_table(spark, folder).select("email_id", "split"), "email_id")
+        corpus = C.build_corpus(spark, read_table(spark, folder, "mail_raw"))
+        return CascadeTraining(spark, corpus, rules_of(spark, folder), brands_of(spark, folder))
+    return _cached(spark, folder, "training", build)
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each corpus row's split: train, meta_train or meta_test, stratified by label."""
-    return split_table(spark, folder)
+    return training(spark, folder).split
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Five calibration folds over the training rows, even per label."""
-    return sampling.stratified_folds(split_table(spark, folder).where(F.col("split") == "train"))
+    return sampling.stratified_folds(training(spark, folder).split.where(F.col("split") == "train"))
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced class weights of the training rows."""
-    return sampling.class_weights(split_table(spark, folder).where(F.col("split") == "train"))
+    return sampling.class_weights(training(spark, folder).split.where(F.col("split") == "train"))
 
 
 def balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,21 +115,9 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def corpus_url_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten URL fields of each corpus row, from its text, with label and split."""
-    def build():
-        rows = corpus_with_split(spark, folder)
-        feats = L.url_features(rows, ["email_id"], "text", rules_of(spark, folder), brands_of(spark, folder),
-                               carry=("label", "split", "source"))
-        path = new_work_path(spark, "corpus_url_features")
-        feats.write.parquet(path)
-        return spark.read.parquet(path)
-    return _cached(spark, folder, "corpus_url_features", build)
-
-
 def url_training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The nine-value URL vector of every corpus row with a link."""
-    feats = corpus_url_features(spark, folder).where(F.col("has_url"))
+    feats = training(spark, folder).url_features.where(F.col("has_url"))
     return feats.select("email_id", "label", L.url_vector().alias("features"))
 
 
@@ -157,32 +133,9 @@ def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def text_model(spark: SparkSession, folder: str) -> ML.TextModel:
-    """Stage 1 fitted on the training rows, saved once."""
-    def build():
-        rows = corpus_with_split(spark, folder)
-        train = rows.where(F.col("split") == "train")
-        folds = sampling.stratified_folds(train)
-        model = ML.fit_text_model(train, folds)
-        path = new_work_path(spark, "text_model")
-        model.save(path)
-        return ML.TextModel.load(spark, path)
-    return _cached(spark, folder, "text_model", build)
-
-
-def held_out_text_scores(spark: SparkSession, folder: str) -> DataFrame:
-    def build():
-        rows = corpus_with_split(spark, folder).where(F.col("split") != "train")
-        scored = text_model(spark, folder).score(rows).join(rows.select("email_id", "label", "split"), "email_id")
-        path = new_work_path(spark, "text_scores")
-        scored.write.parquet(path)
-        return spark.read.parquet(path)
-    return _cached(spark, folder, "text_scores", build)
-
-
 def train_text_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, calibrate, save and evaluate stage 1; held-out rows with raw and calibrated scores."""
-    scores = held_out_text_scores(spark, folder)
+    scores = training(spark, folder).text_scores
     raw = scores.select("label", F.lit("raw").alias("model"), F.col("raw_score").alias("score"))
     cal = scores.select("label", F.lit("calibrated").alias("model"), "score")
     both = raw.unionByName(cal)
@@ -202,17 +155,7 @@ def train_text_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def calibrate_text_model(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold sigmoid-calibrated stage-1 probabilities of the held-out rows."""
-    return held_out_text_scores(spark, folder).select("email_id", "label", "score")
-
-
-def url_model(spark: SparkSession, folder: str) -> ML.UrlModel:
-    def build():
-        train = corpus_url_features(spark, folder).where(F.col("split") == "train")
-        model = ML.fit_url_model(train)
-        path = new_work_path(spark, "url_model")
-        model.save(path)
-        return ML.UrlModel.load(spark, path)
-    return _cached(spark, folder, "url_model", build)
+    return training(spark, folder).text_scores.select("email_id", "label", "score")
 
 
 # Probe links for the URL model: an official brand page and a lookalike login link.
@@ -221,8 +164,8 @@ URL_PROBES = (("legit_probe", "https://www.paydexa.com/help/1"), ("phish_probe",
 
 def train_url_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and evaluate the URL forest; held-out rows with links and their scores."""
-    model = url_model(spark, folder)
-    feats = corpus_url_features(spark, folder)
+    model = training(spark, folder).url
+    feats = training(spark, folder).url_features
     held = feats.where((F.col("split") != "train") & F.col("has_url"))
     scored = model.score(held).join(held.select("email_id", "label"), "email_id").select("email_id", "label", F.col("url_score").alias("score"))
     ev = scored.withColumn("model", F.lit("url"))
@@ -236,7 +179,7 @@ def train_url_model(spark: SparkSession, folder: str) -> DataFrame:
         "auc": round(auc.auc, 4) if auc.auc is not None else None,
         "precision": round(tm.precision, 4), "recall": round(tm.recall, 4),
         "importances": {r.feature: round(r.importance, 4) for r in model.importances(spark).collect()},
-        "probes": probe_scores, "rows_without_url": n_no_url, "feature_order": list(L.URL_VECTOR_ORDER),
+        "probes": probe_scores, "rows_without_url": n_no_url, "feature_order": list(model.order), "depth": model.depth,
     }
     write_json_report(spark, "url_model_metrics", report)
     return scored
@@ -247,51 +190,25 @@ def url_score(spark: SparkSession, folder: str) -> DataFrame:
     from mailrisk.plans.link_jobs import url_features
 
     feats = url_features(spark, folder)
-    return url_model(spark, folder).score(feats, key="msg_id").join(feats.select("msg_id", "has_url"), "msg_id").select(
+    return training(spark, folder).url.score(feats, key="msg_id").join(feats.select("msg_id", "has_url"), "msg_id").select(
         "msg_id", "has_url", "url_score"
     )
 
 
 def url_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The URL forest's feature importances, largest first."""
-    return url_model(spark, folder).importances(spark)
-
-
-def meta_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out corpus rows with the twelve meta features as an array."""
-    def build():
-        text = held_out_text_scores(spark, folder).select("email_id", F.col("score").alias("stage1_score"))
-        feats = corpus_url_features(spark, folder).where(F.col("split") != "train")
-        urls = url_model(spark, folder).score(feats)
-        corpus = corpus_table(spark, folder).select("email_id", "text")
-        wording = S.with_text_features(corpus, "text")
-        rows = feats.select("email_id", "label", "split").join(text, "email_id").join(urls, "email_id").join(wording, "email_id")
-        out = rows.select("email_id", "label", "split", ML.meta_vector().alias("meta"))
-        path = new_work_path(spark, "meta_rows")
-        out.write.parquet(path)
-        return spark.read.parquet(path)
-    return _cached(spark, folder, "meta_rows", build)
+    return training(spark, folder).url.importances(spark)
 
 
 def meta_features(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve-value meta vector of each held-out corpus row."""
-    return meta_rows(spark, folder).select("email_id", "label", "split", F.col("meta").alias("features"))
-
-
-def meta_model(spark: SparkSession, folder: str) -> ML.MetaModel:
-    def build():
-        train = meta_rows(spark, folder).where(F.col("split") == "meta_train")
-        model = ML.fit_meta_model(train, sampling.stratified_folds(train))
-        path = new_work_path(spark, "meta_model")
-        model.save(path)
-        return ML.MetaModel.load(spark, path)
-    return _cached(spark, folder, "meta_model", build)
+    return training(spark, folder).meta_rows.select("email_id", "label", "split", F.col("meta").alias("features"))
 
 
 def train_meta_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and evaluate the meta model; its score on the meta_test rows."""
-    test = meta_rows(spark, folder).where(F.col("split") == "meta_test")
-    scored = meta_model(spark, folder).score(test).join(test.select("email_id", "label"), "email_id")
+    test = training(spark, folder).meta_rows.where(F.col("split") == "meta_test")
+    scored = training(spark, folder).meta.score(test).join(test.select("email_id", "label"), "email_id")
     ev = scored.withColumn("model", F.lit("meta"))
     tm = M.threshold_metrics(ev, (0.50,)).first()
     auc = M.roc_auc(ev).first()
@@ -308,7 +225,7 @@ def train_meta_model(spark: SparkSession, folder: str) -> DataFrame:
 def meta_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised coefficients of one uncalibrated meta fit, by absolute size."""
     def build():
-        train = meta_rows(spark, folder).where(F.col("split") == "meta_train")
+        train = training(spark, folder).meta_rows.where(F.col("split") == "meta_train")
         return ML.meta_coefficients(train)
     coefs = _cached(spark, folder, "meta_coefficients", build)
     ranked = sorted(coefs, key=lambda r: (-abs(r[1]), r[0]))
@@ -317,37 +234,17 @@ def meta_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save and reload the three models and compare their scores on the meta_test rows."""
-    base = new_work_path(spark, "roundtrip")
-    test_ids = split_table(spark, folder).where(F.col("split") == "meta_test").select("email_id")
-    out = []
-    tm = text_model(spark, folder)
-    docs = corpus_table(spark, folder).join(test_ids, "email_id")
-    tm.save(os.path.join(base, "text"))
-    t2 = ML.TextModel.load(spark, os.path.join(base, "text"))
-    out.append(("text", _diff(tm.score(docs).select("email_id", "score"), t2.score(docs).select("email_id", "score"))))
-    um = url_model(spark, folder)
-    feats = corpus_url_features(spark, folder).join(test_ids, "email_id").where(F.col("has_url"))
-    um.save(os.path.join(base, "url"))
-    u2 = ML.UrlModel.load(spark, os.path.join(base, "url"))
-    out.append(("url", _diff(um.score(feats).withColumnRenamed("url_score", "score"), u2.score(feats).withColumnRenamed("url_score", "score"))))
-    mm = meta_model(spark, folder)
-    rows = meta_rows(spark, folder).where(F.col("split") == "meta_test")
-    mm.save(os.path.join(base, "meta"))
-    m2 = ML.MetaModel.load(spark, os.path.join(base, "meta"))
-    out.append(("meta", _diff(mm.score(rows), m2.score(rows))))
-    return spark.createDataFrame([(n, c, d) for n, (c, d) in out], "model_name STRING, n_scored BIGINT, max_abs_diff DOUBLE")
+    run = training(spark, folder)
+    registry = ModelRegistry(spark, new_work_path(spark, "roundtrip"))
+    again = registry.load(registry.save(run.models))
+    test = run.split.where(F.col("split") == "meta_test").select("email_id")
+    rows = {"text": run.corpus.join(test, "email_id"), "url": run.url_features.join(test, "email_id").where("has_url"), "meta": run.meta_rows.join(test, "email_id")}
+    scores = lambda model, name: model.score(rows[name]).withColumnRenamed("url_score", "score")
+    out = [(name, *_diff(scores(a, name), scores(b, name))) for name, a, b in zip(rows, run.models, again)]
+    return spark.createDataFrame(out, "model_name STRING, n_scored BIGINT, max_abs_diff DOUBLE")
 
 
 def _diff(a: DataFrame, b: DataFrame) -> tuple:
     j = a.select("email_id", F.col("score").alias("a")).join(b.select("email_id", F.col("score").alias("b")), "email_id")
     r = j.agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).first()
     return int(r.n), float(r.d or 0.0)
-
-
-def load_models(spark: SparkSession, path: str) -> tuple:
-    """Load the three saved models from ``path``; name every missing one."""
-    missing = [m for m in ("text", "url", "meta") if not path_exists(spark, os.path.join(path, m))]
-    if missing:
-        raise FileNotFoundError(f"missing models in {path}: {', '.join(missing)}")
-    return (ML.TextModel.load(spark, os.path.join(path, "text")), ML.UrlModel.load(spark, os.path.join(path, "url")),
-            ML.MetaModel.load(spark, os.path.join(path, "meta")))
