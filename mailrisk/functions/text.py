@@ -40,6 +40,10 @@ MARKUP_PATTERN = (
     rf"|</?[a-z]{ATTRIBUTES}>"
 )
 
+# The text up to the first tag that never ends. What such a tag begins is text, and reading on behind it
+# would look for its end once more at each further '<'.
+COMPLETE_PATTERN = rf"(?is)\A(?:[^<]++|{MARKUP_PATTERN.removeprefix('(?is)')}|<(?![a-z!?]|/[a-z]))*+"
+
 # Names that HTML also accepts without the closing ';', longest first.
 OPEN_NAMES = sorted((name for name in html.entities.html5 if not name.endswith(";")), key=len, reverse=True)
 
@@ -95,8 +99,13 @@ def has_markup(c: Column) -> Column:
 
 
 def strip_markup(c: Column) -> Column:
-    """Replace every markup span by a space, so tags never glue words together."""
-    return F.regexp_replace(c, MARKUP_PATTERN, " ")
+    """Replace every markup span by a space, so tags never glue words together.
+
+    A tag that never ends stays as text, with all that follows it up to a comment that never ends.
+    """
+    parts = F.array(F.struct(c.alias("all"), F.regexp_extract(c, COMPLETE_PATTERN, 0).alias("complete")))
+    rest = lambda x: F.regexp_replace(F.substring(x["all"], F.length(x["complete"]) + 1, F.length(x["all"])), "(?s)<!--.*+", " ")
+    return F.transform(parts, lambda x: F.concat(F.regexp_replace(x["complete"], MARKUP_PATTERN, " "), rest(x)))[0]
 
 
 def with_visible_text(df: DataFrame, src: str, dst: str) -> DataFrame:
@@ -141,5 +150,6 @@ def cut(c: Column, limit: int = COMPOSE_LIMIT) -> Column:
 
 
 def tag_chars(raw: Column) -> Column:
-    """Number of characters inside raw tags."""
-    return F.length(raw) - F.length(F.regexp_replace(raw, TAG_PATTERN, ""))
+    """Number of characters inside raw tags. None begins behind the last '>', where each '<' would be read to the end."""
+    rest = F.length(F.substring_index(raw, ">", -1))
+    return F.length(raw) - F.length(F.regexp_replace(F.substring(raw, F.lit(1), F.length(raw) - rest), TAG_PATTERN, "")) - rest

@@ -88,11 +88,13 @@ def known_link(brands: tuple):
     return (~F.col("malformed")) & F.col("domain").isin(*brands) & F.col("last_tld").isin(*U.COMMON_TLDS)
 
 
-# Anchors with an href attribute: group 2/3/4 hold the href, group 5 the inner HTML.
-ANCHOR_PATTERN = (
-    r"""(?is)<a\b(?:[^>=h]++|h(?!(?<=\bh)ref\s*+=)|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# Anchors: group 1 holds the attributes, 2 the inner HTML, 3 the end tag. An anchor that never ends is matched
+# too, with an empty group 3, so that no part of the text is read again for each anchor in it.
+ANCHOR_PATTERN = rf"(?is)<a\b({ATTRIBUTES})(?:>(.*?)(</a\s*+>|\z)|\z)"
+# The value of href among the attributes: group 2, 3 or 4.
+HREF_PATTERN = (
+    r"""(?is)\A(?:[^=h]++|h(?!(?<=\bh)ref\s*+=)|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
     r"""href\s*+=\s*+("([^"]*+)"|'([^']*+)'|([^\s"'>]++))"""
-    rf"{ATTRIBUTES}>(.*?)</a\s*>"
 )
 
 
@@ -101,20 +103,10 @@ def anchor_mismatch_rows(df: DataFrame, key_cols, html_col: str, rules: U.Suffix
     keys = list(key_cols)
     src = df.select(*keys, F.col(html_col).alias("_h")).where(F.lower(F.col("_h")).contains("<a"))
     pat = F.lit(ANCHOR_PATTERN)
-    anchors = src.select(
-        *keys,
-        "_h",
-        F.arrays_zip(
-            F.regexp_extract_all("_h", pat, 2).alias("q2"),
-            F.regexp_extract_all("_h", pat, 3).alias("q3"),
-            F.regexp_extract_all("_h", pat, 4).alias("q4"),
-            F.regexp_extract_all("_h", pat, 5).alias("inner"),
-        ).alias("a"),
-    )
-    exploded = anchors.select(*keys, F.explode_outer("a").alias("a"))
-    exploded = exploded.select(
-        *keys, F.concat(F.col("a.q2"), F.col("a.q3"), F.col("a.q4")).alias("_href_raw"), F.col("a.inner").alias("inner")
-    )
+    anchors = src.select(*keys, F.arrays_zip(*(F.regexp_extract_all("_h", pat, k).alias(name) for k, name in ((1, "attributes"), (2, "inner"), (3, "end")))).alias("a"))
+    exploded = anchors.select(*keys, F.explode(F.filter("a", lambda a: a["end"] != "")).alias("a"))
+    href = F.concat(*(F.regexp_extract("a.attributes", HREF_PATTERN, k) for k in (2, 3, 4)))
+    exploded = exploded.select(*keys, href.alias("_href_raw"), F.col("a.inner").alias("inner"))
     exploded = exploded.withColumn("href", decode_entities("_href_raw")).drop("_href_raw")
     exploded = with_visible_text(exploded, "inner", "_inner_text")
     edges = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"

@@ -1,11 +1,14 @@
 """Cleaning: HTML to visible text, white space, composition; checked against a parser-based version."""
 
 import re
+import time
 from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
-from mailrisk.functions.text import has_markup, with_clean_text, with_visible_text
+from mailrisk.functions.text import has_markup, tag_chars, with_clean_text, with_visible_text
+from mailrisk.functions.urls import SuffixRules
+from mailrisk.operators.links import anchor_mismatch_rows
 from mailrisk.plans import corpus_jobs
 
 
@@ -109,3 +112,23 @@ def test_all_character_references_are_decoded(spark):
     body = "<p>it&apos;s&nbsp &check; &#146;x&#x80; &amp &copy2 &nosuch; &bsol;</p>"
     row = with_visible_text(spark.createDataFrame([(body,)], "body STRING"), "body", "out").first()
     assert row.out.strip() == "it's\xa0 ✓ ’x€ & \xa92 &nosuch; \\"
+
+
+def test_a_megabyte_of_unclosed_markup_ends_within_seconds(spark):
+    # Made up for the test: each of these was once read to the end from every '<' in it.
+    bodies = {name: "<b>x</b>" + part * (1_000_000 // len(part)) for name, part in {
+        "brackets": "<", "anchors": "<a ", "comments": "<!--", "quoted": '<a x=">"', "opened": "<a href=x>", "scripts": "<script ", "half": "<a href='"}.items()}
+    mail = spark.createDataFrame(bodies.items(), "name string, body string")
+    began = time.time()
+    visible = {r.name: r.v for r in with_visible_text(mail, "body", "v").collect()}
+    inside = {r.name: r.n for r in mail.select("name", tag_chars(F.col("body")).alias("n")).collect()}
+    flags = anchor_mismatch_rows(mail, ["name"], "body", SuffixRules(("com",), (), ())).collect()
+    assert time.time() - began < 30
+    assert inside["brackets"] == inside["anchors"] == 7 and inside["opened"] == 7 + 1_000_000
+    assert visible["brackets"].strip().endswith("<<<") and visible["anchors"].strip().endswith("<a") and visible["comments"].split() == ["x"]
+    assert {r.mismatch for r in flags} == {False}
+
+
+def test_a_tag_that_never_ends_stays_text(spark):
+    rows = ["<b>x</b> a < b <a href=http://e", "<i>y</i><!-- <b>", "<i>z</i> <a k <!-- hidden"]
+    assert clean(spark, rows) == ["x a < b <a href=http://e", "y", "z <a k"]
