@@ -9,6 +9,7 @@ from mailrisk.functions import labels as lab
 from mailrisk.operators import corpus as C
 from mailrisk.operators import links as L
 from mailrisk.operators.reference import load_brands, load_suffix_rules
+from mailrisk.session import new_work_path
 from mailrisk.sources import read_table
 from mailrisk.sources.tables import table_state
 from mailrisk.functions import urls as U
@@ -158,14 +159,23 @@ def brand_impersonation_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def risky_host_mails(spark: SparkSession, folder: str) -> DataFrame:
+    """(msg_id, host) of every risky link: abused top-level domain, raw address or brand lookalike.
+
+    Only ids, hosts and flags of the links are written and shuffled, never a mail's text.
+    """
+    flagged = ((F.col("tld_risk") == 1.0) | F.col("is_ip")).alias("flagged")
+    path = new_work_path(spark, "mail-hosts")
+    landed_links(spark, folder).select("msg_id", "host", "domain", flagged).distinct().write.parquet(path)
+    hosts = spark.read.parquet(path).where("host IS NOT NULL")
+    close = L.lookalike_scores(hosts.select("domain"), brands_of(spark, folder)).where(F.col("score") >= L.LOOKALIKE_THRESHOLD).select("domain", "score")
+    return hosts.join(close, "domain", "left").where("flagged OR score IS NOT NULL").select("msg_id", "host").distinct()
+
+
 def top_risky_hosts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k hosts reaching the most mail through risky links (abused TLD, address, lookalike)."""
-    links = _labelled_links(spark, folder)
-    risky = (F.col("tld_risk") == 1.0) | F.col("is_ip") | (F.col("typo") >= L.LOOKALIKE_THRESHOLD)
-    per_mail = links.groupBy("host", "msg_id").agg(F.bool_or(risky).alias("risky"), F.max("y").alias("y"))
-    hosts = per_mail.groupBy("host").agg(
-        F.count_if(F.col("risky")).alias("n_mails"), F.count_if(F.col("risky") & (F.col("y") == 1)).alias("n_phish")
-    ).where("n_mails > 0")
+    labels = read_table(spark, folder, "mail_raw").select("msg_id", lab.label_from_number(F.col("label")).alias("y")).distinct()
+    hosts = risky_host_mails(spark, folder).join(labels, "msg_id").groupBy("host").agg(F.count("*").alias("n_mails"), F.count_if(F.col("y") == 1).alias("n_phish"))
     top = hosts.orderBy(F.col("n_mails").desc(), F.col("host").asc()).limit(k)
     w = Window.orderBy(F.col("n_mails").desc(), F.col("host").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "host", "n_mails", "n_phish")
