@@ -2,8 +2,7 @@
 
 A registry is a folder on the shared file system. ``versions`` has one folder per saved version; its
 manifest is written last, so a version without one is incomplete. ``releases`` has one small
-file per release with the name of a version, and the last release serves. A release is a rename, which
-happens as a whole or not at all: readers see the old models or the new ones.
+file per release with the name of a version, and the last release serves.
 """
 
 from __future__ import annotations
@@ -15,30 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 from mailrisk.operators import models as ML
-from mailrisk.session import _fs, list_names, path_exists
+from mailrisk.session import path_exists
+from mailrisk.sources.commits import CommitLog, write_text
 
 KINDS = {"text": ML.TextModel, "url": ML.UrlModel, "meta": ML.MetaModel}
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, target = _fs(spark, path)
-    out = fs.create(target, False)
-    out.write(bytearray(text.encode()))
-    out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, source = _fs(spark, path)
-    stream = fs.open(source)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
 class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self.releases = CommitLog(spark, self._path("releases"))
 
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -51,25 +36,15 @@ class ModelRegistry:
         write_text(self.spark, self._path("versions", version, "manifest.json"), json.dumps({"models": list(KINDS), "report": report or {}}, sort_keys=True))
         return version
 
-    def releases(self) -> list[str]:
-        return [name for name in list_names(self.spark, self._path("releases")) if name.isdigit()]
-
     def serving(self) -> str | None:
         """The version that serves, or None before the first release."""
-        releases = self.releases()
-        return read_text(self.spark, self._path("releases", releases[-1])) if releases else None
+        return self.releases.last()
 
     def release(self, version: str) -> None:
         """Let ``version`` serve from now on. Fails if it is incomplete or if another release came first."""
         if not path_exists(self.spark, self._path("versions", version, "manifest.json")):
             raise FileNotFoundError(f"model version {version} in {self.root} is incomplete")
-        number = f"{int((self.releases() or ['0'])[-1]) + 1:08d}"
-        draft = self._path("drafts", f"{number}-{uuid.uuid4().hex[:12]}")
-        write_text(self.spark, draft, version)
-        fs, target = _fs(self.spark, self._path("releases", number))
-        fs.mkdirs(target.getParent())
-        if fs.exists(target) or not fs.rename(_fs(self.spark, draft)[1], target):
-            raise RuntimeError(f"release {number} in {self.root} was taken by another run")
+        self.releases.append(version, after=self.releases.count())
 
     def load(self, version: str | None = None) -> tuple[ML.TextModel, ML.UrlModel, ML.MetaModel]:
         """The models of ``version``, by default of the one that serves; names every missing model."""

@@ -7,6 +7,7 @@ private folder, so tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,13 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "mailrisk", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stable_path(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder under the shared root where every run of ``name`` over the tables of ``folder`` finds its work again."""
+    fs, place = _fs(spark, folder)
+    mark = hashlib.sha256(str(fs.makeQualified(place)).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "mailrisk", f"{name}-{mark}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)

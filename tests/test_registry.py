@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailrisk.operators import models as ML
-from mailrisk.operators.registry import ModelRegistry, write_text
+from mailrisk.operators.registry import ModelRegistry
 from mailrisk.plans import cascade_jobs, training_jobs
 from mailrisk.session import new_work_path, path_exists
+from mailrisk.sources.commits import write_text
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,7 @@ def test_two_runs_cannot_take_the_same_release(spark, registry, monkeypatch):
     for version in "ab":
         write_text(spark, os.path.join(registry.root, "versions", version, "manifest.json"), "{}")
     registry.release("a")
-    monkeypatch.setattr(registry, "releases", lambda: [])
+    monkeypatch.setattr(registry.releases, "count", lambda: 0)
     with pytest.raises(RuntimeError, match="taken by another run"):
         registry.release("b")
     monkeypatch.undo()
