@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -106,17 +108,35 @@ class TextModel:
     def __init__(self, weights: DataFrame, n_docs: int, intercepts: list, platt: list):
         self.weights, self.n_docs, self.intercepts, self.platt = weights, n_docs, intercepts, platt
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """(email_id, raw_score, score): uncalibrated and calibrated phishing probability of each text."""
-        # One shuffle by document serves the term counts and the sums.
+    def weigh(self, docs: DataFrame) -> DataFrame:
+        """(email_id, term, raw, coefficients) for each distinct term of each text, null where the model lacks it.
+
+        One shuffle by document serves the counts here and any sums by document. A text without terms has one row.
+        """
         found = docs.select("email_id", "text").repartition("email_id").select("email_id", F.explode_outer(F.expr(terms.term_array_sql("text", terms.english_stop_words()))).alias("term"))
         counted = found.groupBy("email_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-        weighed = counted.join(F.broadcast(self.weights), "term", "left").withColumn("raw", terms.raw_weight(F.lit(self.n_docs)))
+        return counted.join(F.broadcast(self.weights), "term", "left").withColumn("raw", terms.raw_weight(F.lit(self.n_docs)))
+
+    def reasons(self, docs: DataFrame, most: int = 5) -> DataFrame:
+        """(email_id, raw_score, terms, contributions): the terms that raise the uncalibrated score of each text most."""
+        part = self.weigh(docs).select("email_id", "term", "raw", (F.col("raw") * F.col("coefficients")[0]).alias("part"))
+        sums = part.groupBy("email_id").agg(
+            F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"), F.sum("part").alias("total"),
+            F.collect_list(F.when(F.col("part") > 0, F.struct((-F.col("part")).alias("down"), "term"))).alias("raising"))
+        margin = F.coalesce(F.col("total") / F.col("norm"), F.lit(0.0)) + F.lit(self.intercepts[0])
+        top = F.slice(F.array_sort("raising"), 1, most)
+        return sums.select("email_id", _sigmoid(margin).alias("raw_score"), F.transform(top, lambda t: t["term"]).alias("terms"),
+                           F.transform(top, lambda t: -t["down"] / F.col("norm")).alias("contributions"))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """(email_id, raw_score, score): uncalibrated and calibrated phishing probability of each text."""
+        weighed = self.weigh(docs)
         sums = weighed.groupBy("email_id").agg(
             F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"), *(F.sum(F.col("raw") * F.col("coefficients")[k]).alias(f"sum{k}") for k in range(len(self.intercepts))))
         margins = [F.coalesce(F.col(f"sum{k}") / F.col("norm"), F.lit(0.0)) + F.lit(b) for k, b in enumerate(self.intercepts)]
         calibrated = [1 / (1 + F.exp(F.lit(a) * m + F.lit(b))) for m, (a, b) in zip(margins[1:], self.platt)]
-        return sums.select("email_id", _sigmoid(margins[0]).alias("raw_score"), (sum(calibrated[1:], calibrated[0]) / len(calibrated)).alias("score"))
+        raw = _sigmoid(margins[0])
+        return sums.select("email_id", raw.alias("raw_score"), (reduce(add, calibrated) / len(calibrated) if calibrated else raw).alias("score"))
 
     def save(self, path: str) -> None:
         self.weights.coalesce(1).write.parquet(os.path.join(path, "terms"))
@@ -146,10 +166,19 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 def fit_text_model(train: DataFrame, folds: DataFrame, c: float = TEXT_C) -> TextModel:
     """Fit stage 1 on training rows (email_id, text, label) with their calibration folds."""
     ngrams = _stored(terms.text_ngrams(train), "terms")
-    vocab = _stored(terms.vocabulary(ngrams), "vocabulary")
-    n_docs, size = train.count(), vocab.count()
-    weights = terms.tfidf_weights(ngrams, vocab, n_docs).groupBy("email_id").agg(F.collect_list(F.struct("idx", "weight")).alias("p"))
-    rows = folds.select("email_id", "fold", "label").join(weights, "email_id", "left")
+    return fit_terms(ngrams, terms.term_counts(ngrams), folds, c)
+
+
+def fit_terms(ngrams: DataFrame, counts: DataFrame, folds: DataFrame, c: float = TEXT_C, calibrated: bool = True) -> TextModel:
+    """Fit stage 1 on the rows of ``folds`` (email_id, label, fold), from term counts of each and of all of them.
+
+    ``ngrams`` may hold other rows too. Without calibration only the uncalibrated model is fitted.
+    """
+    vocab = _stored(terms.top_terms(counts), "vocabulary")
+    folds = _stored(folds.select("email_id", "label", "fold"), "folds")
+    n_docs, size = folds.count(), vocab.count()
+    weights = terms.tfidf_weights(ngrams.join(folds.select("email_id"), "email_id"), vocab, n_docs)
+    rows = folds.join(weights.groupBy("email_id").agg(F.collect_list(F.struct("idx", "weight")).alias("p")), "email_id", "left")
     vectors = _stored(rows.select("fold", "label", _vector_udf(size)(F.col("p.idx"), F.col("p.weight")).alias("features")), "term-vectors")
 
     def fold_fit(k):
@@ -160,9 +189,9 @@ def fit_text_model(train: DataFrame, folds: DataFrame, c: float = TEXT_C) -> Tex
 
     # The six fits are independent and each optimizer step is a small job, so they
     # are submitted concurrently to keep the cluster's task slots busy.
-    fits = _in_parallel(fold_fit, [-1, *range(FOLDS)])
+    fits = _in_parallel(fold_fit, [-1, *range(FOLDS * calibrated)])
     columns = [m.coefficients.toArray() for m, _ in fits]
-    coefficients = train.sparkSession.createDataFrame(
+    coefficients = vocab.sparkSession.createDataFrame(
         [(i, [float(x) for x in row]) for i, row in enumerate(zip(*columns))], "idx INT, coefficients ARRAY<DOUBLE>")
     return TextModel(vocab.join(coefficients, "idx").select("term", "df", "coefficients"), n_docs, [float(m.intercept) for m, _ in fits], [platt for _, platt in fits[1:]])
 

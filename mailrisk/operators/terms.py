@@ -46,13 +46,22 @@ def text_ngrams(docs: DataFrame, id_col: str = "email_id", text_col: str = "text
     return terms.groupBy("email_id", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
 
 
-def vocabulary(ngrams: DataFrame, max_terms: int = MAX_TERMS, min_df: int = MIN_DF) -> DataFrame:
+def term_counts(ngrams: DataFrame, *groups: str) -> DataFrame:
+    """(groups, term, df, cf): documents and occurrences of each term. Counts of several groups add up to those of all."""
+    return ngrams.groupBy(*groups, "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
+
+
+def top_terms(counts: DataFrame, max_terms: int = MAX_TERMS, min_df: int = MIN_DF) -> DataFrame:
     """(term, df, cf, idx): terms in >= min_df documents, top max_terms by cf then term; idx by term order."""
-    stats = ngrams.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf")).where(F.col("df") >= min_df)
-    top = stats.orderBy(F.col("cf").desc(), F.col("term").asc()).limit(max_terms)
+    top = counts.where(F.col("df") >= min_df).orderBy(F.col("cf").desc(), F.col("term").asc()).limit(max_terms)
     return top.select("term", "df", "cf", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("idx"))
 
 
+def vocabulary(ngrams: DataFrame, max_terms: int = MAX_TERMS, min_df: int = MIN_DF) -> DataFrame:
+    """The most frequent terms of a set of documents, see ``top_terms``."""
+    return top_terms(term_counts(ngrams), max_terms, min_df)
+
+
 def raw_weight(n_docs) -> Column:
     """Weight of a term before documents are normalised, from its columns tf and df."""
     return (1 + F.log(F.col("tf"))) * (F.log((1 + n_docs) / (1 + F.col("df"))) + 1)
