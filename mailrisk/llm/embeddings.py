@@ -10,6 +10,7 @@ lookup never rules out a pair wrongly; only lists that are not probed can cost r
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,24 +130,8 @@ def search(tasks: DataFrame, quantiser: Quantiser, least: float) -> DataFrame:
     return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(run, "a long, b long, n_links long")
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, probes: int = 16, most_sample: int = 20_000, block: int = 2048) -> DataFrame:
-    """Link vectors whose cosine is at least ``least``: vec_id, n_links and component_id.
-
-    ``vectors`` has vec_id and embedding. n_links counts the other vectors linked directly,
-    component_id is the smallest vec_id reachable. Vectors that are null, zero, of another dimension than most,
-    or with null or non-finite components link with nothing. Equal vectors are compared once.
-    The quantiser is fitted on at most ``most_sample`` distinct vectors; all are indexed. A list of more than
-    ``block`` vectors is compared block by block, in tasks of their own.
-    """
-    spark = vectors.sparkSession
-    space = Workspace(spark, "near-vectors")
-    valid = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)")
-    known = vectors.where("vec_id is not null").where(valid).select("vec_id", F.col("embedding").alias("vector"))
-    sizes = known.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"))
-    if sizes is None:
-        return alone
-    classes = space.store(known.where(F.size("vector") == sizes["size"]).groupBy("vector").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("n")))
+def link_classes(classes: DataFrame, space: Workspace, least: float, probes: int, most_sample: int, block: int) -> DataFrame:
+    """Embedding, links and component of distinct vectors of one dimension; ``classes`` has vector, node and n."""
     total = classes.count()
     sample = np.array([row.vector for row in classes.orderBy(F.xxhash64("node")).limit(most_sample).select("vector").collect()], np.float64)
     quantiser = fit(sample, max(1, min(round(total**0.5), len(sample) // 20)))
@@ -163,8 +148,28 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, probes: int =
     found = space.store(search(tasks, quantiser, least))
     components = connected_components(found.where("b is not null").select("a", "b"), space)
     links = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("links"))
-    named = space.store(classes.join(links, "node", "left").join(components, "node", "left").select(
+    return space.store(classes.join(links, "node", "left").join(components, "node", "left").select(
         F.col("vector").alias("embedding"), (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links"), F.coalesce("component", "node").alias("component")))
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, probes: int = 16, most_sample: int = 20_000, block: int = 2048) -> DataFrame:
+    """Link vectors whose cosine is at least ``least``: vec_id, n_links and component_id.
+
+    ``vectors`` has vec_id and embedding. n_links counts the other vectors linked directly,
+    component_id is the smallest vec_id reachable. Vectors that are null, zero or with null or non-finite
+    components link with nothing. Those of one dimension are compared with each other, and equal ones once.
+    The quantiser is fitted on at most ``most_sample`` distinct vectors; all are indexed. A list of more than
+    ``block`` vectors is compared block by block, in tasks of their own.
+    """
+    spark = vectors.sparkSession
+    space = Workspace(spark, "near-vectors")
+    valid = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)")
+    known = vectors.where("vec_id is not null").where(valid).select("vec_id", F.col("embedding").alias("vector"))
+    classes = space.store(known.groupBy("vector").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("n")))
+    sizes = sorted(row["size"] for row in classes.select(F.size("vector").alias("size")).distinct().collect())
+    if not sizes:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"))
+    named = reduce(DataFrame.union, [link_classes(classes.where(F.size("vector") == size), space, least, probes, most_sample, block) for size in sizes])
     out = vectors.select("vec_id", "embedding").join(named, "embedding", "left").select(
         "vec_id", F.when(F.col("vec_id").isNotNull(), F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
         F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id")).cast("long").alias("component_id"))

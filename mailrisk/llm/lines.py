@@ -103,38 +103,43 @@ class LineRuns:
                 self.made.discard(run)
 
 
-def drop_lines(documents: DataFrame, frequent: DataFrame, min_chars: int = 1) -> DataFrame:
+def drop_lines(documents: DataFrame, frequent: DataFrame, min_chars: int = 1, counts: bool = True) -> DataFrame:
     """Remove from every text all lines whose key is in ``frequent``.
 
     Returns the columns of ``documents`` with the other lines joined by newlines as text,
-    and n_lines (before) and n_dropped, in place of columns of these names. A null text counts as one
+    and with ``counts`` also n_lines (before) and n_dropped, in place of columns of these names. A null text counts as one
     empty line and becomes an empty text. Rows with a null doc_id keep their lines. Rows that
     repeat a doc_id must be copies of each other.
     """
-    documents = documents.drop("n_lines", "n_dropped")
-    hits = keyed_lines(documents, min_chars).join(frequent, "key").groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_set("line").alias("n_dropped"))
-    rows = documents.join(hits, F.col("doc_id") == F.col("hit_id"), "left").select(*documents.columns, "n_dropped")
-    schema = T.StructType([*documents.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    documents = documents.drop("n_lines", "n_dropped") if counts else documents
+    found = "dropped lines"
+    while found in documents.columns:
+        found += "_"
+    hits = keyed_lines(documents, min_chars).join(frequent, "key").groupBy("doc_id").agg(F.collect_set("line").alias(found))
+    rows = documents.alias("d").join(hits.alias("h"), F.col("d.doc_id") == F.col("h.doc_id"), "left").select("d.*", F.col(f"h.`{found}`"))
+    schema = T.StructType([*documents.schema.fields, *(T.StructField(name, T.LongType()) for name in ("n_lines", "n_dropped") if counts)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 texts, before, gone = [], [], []
-                for text, dropped in zip(part["text"].to_pylist(), part["n_dropped"].to_pylist()):
+                for text, dropped in zip(part["text"].to_pylist(), part[found].to_pylist()):
                     lines, out = (text or "").split("\n"), set(dropped or ())
                     texts.append("\n".join(line for at, line in enumerate(lines) if at not in out))
                     before.append(len(lines))
                     gone.append(len(out))
-                columns = dict(zip(part.schema.names, part.columns)) | {"text": pa.array(texts, pa.string()), "n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(gone, pa.int64())}
+                columns = dict(zip(part.schema.names, part.columns)) | {"text": pa.array(texts, pa.string())}
+                if counts:
+                    columns |= {"n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(gone, pa.int64())}
                 yield pa.RecordBatch.from_arrays([columns[name] for name in schema.names], schema.names)
 
     return rows.mapInArrow(run, schema)
 
 
-def dedup_lines(documents: DataFrame, path: str, min_documents: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+def dedup_lines(documents: DataFrame, path: str, min_documents: int = 10, min_chars: int = 1, batches: int = 4, counts: bool = True) -> DataFrame:
     """Count the lines of all ``documents`` in ``batches`` parts under ``path``, then drop the frequent ones."""
     runs = LineRuns(documents.sparkSession, path, min_documents, min_chars)
     for batch in range(batches):
         runs.add(batch, documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     frequent = Workspace(documents.sparkSession, "frequent-lines").store(runs.frequent())
-    return drop_lines(documents, frequent, min_chars)
+    return drop_lines(documents, frequent, min_chars, counts)

@@ -103,7 +103,7 @@ def train(documents: DataFrame, labels: DataFrame, most: int = 10_000) -> dict[s
 
     At most ``most`` positives and twice as many unlabelled documents are used, picked by
     a hash of their ids. The class prior is the share of good ones among the labelled
-    documents. Returns None if no label says that a text is good.
+    documents. Returns None if no label says that a text is good, or if there are no such texts.
     """
     known = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
     prior = known.agg(F.avg("quality")).first()[0]
@@ -115,6 +115,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = 10_000) -> dict[s
     ids = picked.groupBy("doc_id").agg(F.collect_set("good").alias("uses"))
     chosen = documents.select("doc_id", "text").join(F.broadcast(ids.select("doc_id")), "doc_id")
     rows = features_of(chosen).join(F.broadcast(ids), "doc_id").select("features", F.explode("uses").alias("good")).toPandas()
+    if rows.empty:
+        return None
     x, is_good = np.array(rows.features.tolist()), rows.good.to_numpy(bool)
     order = np.lexsort(x.T)
     x, is_good = x[order], is_good[order]

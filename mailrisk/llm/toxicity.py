@@ -8,9 +8,11 @@ length turns them into a score.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -68,7 +70,11 @@ def matched_weight(automaton: ahocorasick.Automaton, text: str) -> float:
             spared.append((start, end))
         elif length > best.get(start, (0, 0.0))[0]:
             best[start] = (length, weight)
-    return sum(weight for start, (_, weight) in best.items() if not any(a <= start <= b for a, b in spared))
+    spared.sort()
+    starts, reach = [a for a, _ in spared], list(accumulate((b for _, b in spared), max))
+    # The spans that begin no later than a match cover it if one of them reaches that far.
+    covered = lambda start: (at := bisect_right(starts, start)) > 0 and reach[at - 1] >= start
+    return sum(weight for start, (_, weight) in best.items() if not covered(start))
 
 
 def features(weight: np.ndarray, length: np.ndarray) -> np.ndarray:

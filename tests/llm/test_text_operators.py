@@ -1,6 +1,7 @@
 """Small rows, made up for the tests, with the answers worked out by plain Python."""
 
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -156,8 +157,28 @@ def test_token_totals_follow_deletes_and_ignore_repeated_commits(spark):
 
 def test_near_duplicate_vectors(spark):
     x = np.random.default_rng(1).normal(size=(40, 8))
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(40, (x[3] * 2).tolist()), (41, x[3].tolist()), (42, None), (43, [0.0] * 8), (44, [None] * 8), (45, [float("nan")] * 8), (46, [1.0])]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(40, (x[3] * 2).tolist()), (41, x[3].tolist()), (42, None), (43, [0.0] * 8), (44, [None] * 8), (45, [float("nan")] * 8), (46, [1.0]), (47, [1.0, 2.0]), (48, [2.0, 4.0])]
     found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), probes=64).collect()}
     unit = np.array([v for i, v in rows if i < 42]) / np.linalg.norm([v for i, v in rows if i < 42], axis=1, keepdims=True)
     assert [found[i][0] for i in range(42)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
     assert found[41][1] == found[40][1] == found[3][1] and all(found[i] == (0, i) for i in range(42, 47))
+    assert found[47] == found[48] == (1, 47)
+
+
+def test_many_exception_phrases_take_linear_time():
+    model = toxicity.ToxicityModel({"trash": 5.0})
+    began = time.time()
+    assert toxicity.matched_weight(toxicity.matcher(model), toxicity.fold("trash can trash " * 60_000)) == 5.0 * 60_000
+    assert time.time() - began < 10
+
+
+def test_quality_of_no_documents(spark, empty):
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert quality.score_texts(empty, quality.train(empty, labels)).count() == 0
+
+
+def test_lines_leave_other_columns_alone(spark):
+    docs = spark.createDataFrame([(i, f"shared\nown {i}", "mine", "too") for i in range(12)], "doc_id long, text string, n_lines string, hit_id string").withColumn("dropped lines", F.lit(1))
+    kept = corpus_pipeline.drop_shared_lines(spark, docs.withColumn("n_chars", F.length("text")), "")
+    assert {tuple(r) for r in kept.collect()} == {(i, f"own {i}", "mine", "too", 1, len(f"own {i}")) for i in range(12)}
+    assert lines.dedup_lines(docs, new_work_path(spark, "test-runs")).columns == ["doc_id", "text", "hit_id", "dropped lines", "n_lines", "n_dropped"]
