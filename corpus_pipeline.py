@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that ten documents or more have in common; every document stays."""
-    kept = lines.dedup_lines(docs, new_work_path(spark, "line-runs"), min_documents=10, min_chars=1)
+    kept = lines.dedup_lines(docs, new_work_path(spark, "line-runs"), min_documents=10, min_chars=1, counts=False)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
