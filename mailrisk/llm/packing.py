@@ -87,5 +87,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048
                 yield packer.batch()
         packer.finish()
         yield packer.batch()
+        # Spark keeps the worker for later tasks, which may need this memory elsewhere.
+        pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
