@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailrisk.functions import labels as lab
+from mailrisk.functions.times import utc_month
 from mailrisk.operators import corpus as C
 from mailrisk.operators import links as L
 from mailrisk.operators.reference import load_brands, load_suffix_rules
@@ -159,6 +160,20 @@ def brand_impersonation_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lookalike_brand_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per imitated brand and month: lookalike domains that landed mail links to for the first time.
+
+    Links are reduced to the first landing of each domain within tasks, so a domain in most mails costs no more than another.
+    """
+    mail = C.with_composed(read_table(spark, folder, "mail_raw").select("subject", "body", "landed_at"))
+    links = L.link_rows(mail, "text", ["landed_at"], rules_of(spark, folder))
+    path = new_work_path(spark, "first-landings")
+    links.groupBy("domain").agg(F.min(F.when(~F.col("malformed"), F.col("landed_at"))).alias("first_landed")).write.parquet(path)
+    first = spark.read.parquet(path).where("first_landed IS NOT NULL")
+    close = L.lookalike_scores(first, brands_of(spark, folder)).where("score > 0")
+    return first.join(close, "domain").groupBy(F.col("best_brand").alias("brand"), utc_month("first_landed").alias("month")).agg(F.count("*").alias("new_domains"))
+
+
 def risky_host_mails(spark: SparkSession, folder: str) -> DataFrame:
     """(msg_id, host) of every risky link: abused top-level domain, raw address or brand lookalike.
 

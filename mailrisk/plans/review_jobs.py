@@ -14,8 +14,9 @@ from mailrisk.functions.text import cut, with_clean_text
 from mailrisk.operators import cascade as K
 from mailrisk.operators.graph import connected_components
 from mailrisk.plans.link_jobs import risky_host_mails
-from mailrisk.plans.score_jobs import pairs
+from mailrisk.plans.score_jobs import latest, pairs
 from mailrisk.plans.signal_jobs import raw_mail
+from mailrisk.session import new_work_path
 from mailrisk.sources import read_table
 
 
@@ -38,6 +39,24 @@ def phishing_campaigns(spark: SparkSession, folder: str) -> DataFrame:
         F.min("since").alias("first_landed"), F.max("until").alias("last_landed")).drop("campaign")
 
 
+def retroactive_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail that the cascade let through although it links to a host that other mail has exposed.
+
+    A risky host is exposed once a mail that links to it scores as phishing. Mail that was never scored counts as
+    let through. Mail details are joined last, to the mails to pull back.
+    """
+    own = latest(spark, folder).where("model = 'cascade_v2'").select("msg_id", "score", "scored_at")
+    path = new_work_path(spark, "scored-hosts")
+    risky_host_mails(spark, folder).join(own, "msg_id", "left").write.parquet(path)
+    hosts = spark.read.parquet(path)
+    exposed = hosts.where(F.col("score") > K.PHISHING_ABOVE).groupBy("host").agg(F.min("scored_at").alias("exposed_at"))
+    passed = hosts.where(F.col("score").isNull() | (F.col("score") <= K.SUSPECT_ABOVE)).select("msg_id", "host")
+    alerts = passed.join(exposed, "host").groupBy("msg_id").agg(F.count("*").alias("n_hosts"), F.min("exposed_at").alias("exposed_at"))
+    mail = read_table(spark, folder, "mail_raw").select("msg_id", "receiver", "landed_at")
+    return mail.join(alerts, "msg_id").distinct().select(
+        "msg_id", "receiver", "landed_at", "n_hosts", "exposed_at", (F.col("exposed_at") <= F.col("landed_at")).alias("known_on_arrival"))
+
+
 # Signals of a slice in alphabetical order, each with its condition.
 SIGNALS = {
     "bank_alert": "financial_context = 'bank_alert'",

@@ -87,3 +87,23 @@ def test_blind_spots_equal_a_count_over_all_pairs(spark, sf001):
     for r in found.values():
         assert r.false_alarm_rate == (pytest.approx(r.false_alarms / r.n_legit) if r.n_legit else None)
         assert r.miss_rate == (pytest.approx(r.missed / r.n_phish) if r.n_phish else None)
+
+
+def test_let_through_mail_is_alerted_once_a_host_of_it_is_exposed(spark):
+    day = lambda d: dt.datetime(2024, 1, d)
+    rows = [mail(1, ["a.tk", "b.tk"], day=1), mail(2, ["A.tk"], day=2), mail(3, ["a.tk", "b.tk", "c.tk"], day=9), mail(4, ["c.tk", "safe.com"]), mail(5, ["safe.com"]), mail(6, ["b.tk"]), mail(7, ["a.tk"])]
+    log = [(1, "cascade_v2", day(5), 0.9), (2, "cascade_v2", day(3), 0.35), (4, "cascade_v2", day(2), 0.6), (4, "stage1_v3", day(2), 0.99), (5, "cascade_v2", day(2), 0.9),
+           (6, "cascade_v2", day(4), 0.7), (7, "cascade_v2", day(4), None)]
+    found = review_jobs.retroactive_alerts(spark, folder_with(spark, mail_raw=[*rows, rows[1]], verdict_log=[*log, log[0]]))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (2, None, day(2), 1, day(5), False), (3, None, day(9), 2, day(4), True), (7, None, day(1), 1, day(5), False)]
+
+
+def test_a_lookalike_domain_counts_in_its_first_month(spark):
+    rows = [mail(1, ["payd3xa.com"], day=3), mail(2, ["www.payd3xa.tk", "paydexaa.com"], day=2), mail(3, ["safe.com", "paydexa.com"])]
+    later = (4, "a.csv", None, None, None, dt.datetime(2024, 2, 1), "Hello", "see http://payd3xa.com/x http://paydexa1.tk/x", None, 1)
+    folder = folder_with(spark, mail_raw=[*rows, rows[0], later, later])
+    found = {(r.brand, r.month): r.new_domains for r in link_jobs.lookalike_brand_drift_monthly(spark, folder).collect()}
+    report = {r.brand: r.n_domains for r in link_jobs.brand_impersonation_report(spark, folder).collect()}
+    assert found == {("paydexa", "2024-01"): 2, ("paydexa", "2024-02"): 1}
+    assert report == {"paydexa": 3}
