@@ -76,7 +76,10 @@ def decode_entities_sql(x: str) -> str:
     valid = "(c BETWEEN 1 AND 1114111 AND NOT c BETWEEN 55296 AND 57343)"
     char = f"CASE WHEN c BETWEEN 128 AND 159 THEN substring({lit(WINDOWS_1252)}, int(c) - 127, 1) WHEN {valid} THEN decode(unhex(lpad(hex(c), 8, '0')), 'UTF-32') ELSE {lit(chr(0xFFFD))} END"
     numeric = f"element_at(transform(array({code}), c -> {char}), 1)"
-    named = f"coalesce(try_element_at({_entity_map_sql()}, rtrim(';', r)), concat('&', r))"
+    # Of an unknown name, the longest known beginning counts, and the rest is text.
+    known = f"regexp_extract(r, {lit('^(?:' + '|'.join(OPEN_NAMES) + ')')}, 0)"
+    begun = f"element_at(transform(array({known}), k -> try_element_at({_entity_map_sql()}, k) || substring(r, length(k) + 1)), 1)"
+    named = f"coalesce(try_element_at({_entity_map_sql()}, rtrim(';', r)), {begun}, concat('&', r))"
     ref = lit(CHAR_REF_PATTERN)
     decoded = f"transform(regexp_extract_all({x}, {ref}, 1), r -> CASE WHEN startswith(r, '#') THEN {numeric} ELSE {named} END)"
     joined = f"array_join(zip_with(split({x}, {ref}, -1), {decoded}, (p, d) -> concat(coalesce(p, ''), coalesce(d, ''))), '')"

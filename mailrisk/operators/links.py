@@ -83,6 +83,17 @@ def with_lookalike(links: DataFrame, lookalikes: DataFrame) -> DataFrame:
     return out.withColumn("typo", F.when(~F.col("malformed"), F.coalesce(F.col("score"), F.lit(0.0)))).drop("score")
 
 
+def heavy_hitters(rows: DataFrame, column: str, support: float) -> DataFrame:
+    """Values that ``support`` of all rows hold or more, with counts that are too high by less than a tenth of that.
+
+    One pass in bounded memory: each task keeps a sketch of frequent values, and the sketches are merged.
+    """
+    # The sketch errs by at most 3.5 rows in as many as it has counters.
+    counters, most = int(50 / support), int(2 / support)
+    found = rows.agg(F.expr(f"approx_top_k(`{column}`, {most}, {counters})").alias("top"), F.count("*").alias("n"))
+    return found.select("n", F.inline("top").alias("item", "est_count")).where(F.col("est_count") >= support * F.col("n")).select("item", "est_count")
+
+
 def known_link(brands: tuple):
     """A non-malformed link whose domain is a brand on an ordinary top-level domain."""
     return (~F.col("malformed")) & F.col("domain").isin(*brands) & F.col("last_tld").isin(*U.COMMON_TLDS)

@@ -197,17 +197,9 @@ def top_risky_hosts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 def approx_top_hosts(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
-    """Heavy-hitter link hosts: every host holding at least ``support`` of all link occurrences.
-
-    Counting is a hash aggregate with map-side combining, so each task keeps one
-    counter per host it sees and the shuffle carries one row per host per task.
-    The total N is a single scalar; the counts returned are exact, which is within
-    any error bound.
-    """
-    links = url_components(spark, folder).where(~F.col("malformed")).select("host")
-    counts = links.groupBy("host").agg(F.count(F.lit(1)).alias("est_count"))
-    n_all = links.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return counts.where(F.col("est_count") >= F.lit(support * n_all))
+    """Link hosts that hold at least ``support`` of all link occurrences, with approximate counts."""
+    links = landed_links(spark, folder).select("msg_id", "pos", "host", "malformed").distinct().where(~F.col("malformed"))
+    return L.heavy_hitters(links, "host", support).withColumnRenamed("item", "host")
 
 
 def sender_domain_profile(spark: SparkSession, folder: str) -> DataFrame:

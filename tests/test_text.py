@@ -1,5 +1,6 @@
 """Cleaning: HTML to visible text, white space, composition; checked against a parser-based version."""
 
+import html
 import re
 import time
 from html.parser import HTMLParser
@@ -132,3 +133,8 @@ def test_a_megabyte_of_unclosed_markup_ends_within_seconds(spark):
 def test_a_tag_that_never_ends_stays_text(spark):
     rows = ["<b>x</b> a < b <a href=http://e", "<i>y</i><!-- <b>", "<i>z</i> <a k <!-- hidden"]
     assert clean(spark, rows) == ["x a < b <a href=http://e", "y", "z <a k"]
+
+
+def test_an_unknown_reference_counts_by_its_longest_known_beginning(spark):
+    texts = ["&notit;", "a&ampx;b", "&notin;", "&nothing; &zzz; &copyright;", "&not", "&no;"]
+    assert clean(spark, [f"<b>{text}</b>" for text in texts]) == [html.unescape(text) for text in texts]
