@@ -22,9 +22,9 @@ def composed_mail(spark: SparkSession, folder: str, extra=()) -> DataFrame:
     return C.with_composed(C.landed_mail(read_table(spark, folder, "mail_raw"), *cols))
 
 
-def landed_texts(spark: SparkSession, folder: str) -> DataFrame:
+def landed_texts(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     """Every landed row with its cleaned, composed text; re-landed copies are still in it."""
-    return C.with_composed(read_table(spark, folder, "mail_raw").select("msg_id", "subject", "body"))
+    return C.with_composed(read_table(spark, folder, "mail_raw").select("msg_id", "subject", "body", *extra))
 
 
 _REFERENCE: dict = {}
@@ -48,14 +48,9 @@ def brands_of(spark: SparkSession, folder: str):
     return _reference(spark, folder, "brand_list", lambda: load_brands(read_table(spark, folder, "brand_list")))
 
 
-def mail_links(spark: SparkSession, folder: str, extra=()) -> DataFrame:
-    mail = composed_mail(spark, folder, extra)
-    return L.link_rows(mail, "text", ["msg_id", *extra], rules_of(spark, folder))
-
-
-def landed_links(spark: SparkSession, folder: str) -> DataFrame:
+def landed_links(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     """The links of every landed row. Copies are dropped by the caller, after it has picked the few columns it needs."""
-    return L.link_rows(landed_texts(spark, folder), "text", ["msg_id"], rules_of(spark, folder))
+    return L.link_rows(landed_texts(spark, folder, *extra), "text", ["msg_id", *extra], rules_of(spark, folder))
 
 
 def extract_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,11 +107,8 @@ def lookalike_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def known_domain_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Per mail with links: share of links on a known brand with an ordinary top-level domain."""
-    brands = brands_of(spark, folder)
-    links = mail_links(spark, folder)
-    agg = links.groupBy("msg_id").agg(
-        F.count(F.lit(1)).cast("int").alias("url_count"), F.count_if(L.known_link(brands)).cast("int").alias("legit_hits")
-    )
+    links = landed_links(spark, folder).select("msg_id", "pos", L.known_link(brands_of(spark, folder)).alias("known")).distinct()
+    agg = links.groupBy("msg_id").agg(F.count(F.lit(1)).cast("int").alias("url_count"), F.count_if("known").cast("int").alias("legit_hits"))
     return agg.select("msg_id", "url_count", "legit_hits", F.round(F.col("legit_hits") / F.col("url_count"), 3).alias("ratio"))
 
 
@@ -132,16 +124,21 @@ def url_features(spark: SparkSession, folder: str) -> DataFrame:
     return L.url_features(mail, ["msg_id"], "text", rules_of(spark, folder), brands_of(spark, folder))
 
 
-def _labelled_links(spark: SparkSession, folder: str) -> DataFrame:
-    brands = brands_of(spark, folder)
-    links = mail_links(spark, folder, extra=("label",))
-    scores = L.lookalike_scores(links.select("domain"), brands)
+def _labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The linked domains of each mail with the brand that they imitate and the mail's label ``y``.
+
+    Only ids, labels and domains are written and shuffled, never a mail's text.
+    """
+    path = new_work_path(spark, "mail-domains")
+    landed_links(spark, folder, "label").select("msg_id", "label", "domain", "malformed").distinct().write.parquet(path)
+    links = spark.read.parquet(path)
+    scores = L.lookalike_scores(links.select("domain"), brands_of(spark, folder))
     return L.with_lookalike(links, scores).withColumn("y", lab.label_from_number(F.col("label")))
 
 
 def brand_impersonation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per imitated brand: lookalike domains, mail linking to them and its phishing share."""
-    links = _labelled_links(spark, folder).where(F.col("best_brand").isNotNull())
+    links = _labelled_domains(spark, folder).where(F.col("best_brand").isNotNull())
     per_mail = links.groupBy("best_brand", "msg_id").agg(F.max("y").alias("y"))
     mails = per_mail.groupBy("best_brand").agg(
         F.count(F.lit(1)).alias("n_mails"),
@@ -165,8 +162,7 @@ def lookalike_brand_drift_monthly(spark: SparkSession, folder: str) -> DataFrame
 
     Links are reduced to the first landing of each domain within tasks, so a domain in most mails costs no more than another.
     """
-    mail = C.with_composed(read_table(spark, folder, "mail_raw").select("subject", "body", "landed_at"))
-    links = L.link_rows(mail, "text", ["landed_at"], rules_of(spark, folder))
+    links = landed_links(spark, folder, "landed_at")
     path = new_work_path(spark, "first-landings")
     links.groupBy("domain").agg(F.min(F.when(~F.col("malformed"), F.col("landed_at"))).alias("first_landed")).write.parquet(path)
     first = spark.read.parquet(path).where("first_landed IS NOT NULL")

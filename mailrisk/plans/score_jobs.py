@@ -18,7 +18,7 @@ from mailrisk.functions.times import utc_month
 from mailrisk.operators import cascade as K
 from mailrisk.operators import links as L
 from mailrisk.operators import metrics as M
-from mailrisk.plans.link_jobs import brands_of, rules_of
+from mailrisk.plans.link_jobs import brands_of, landed_texts, rules_of
 from mailrisk.session import new_work_path
 from mailrisk.sources import read_table
 
@@ -52,9 +52,7 @@ def verdict_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage1_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Route mail past the guards by its first-stage score: below 0.20 it leaves as legitimate."""
-    from mailrisk.plans.link_jobs import composed_mail
-
-    guarded = K.with_guard(composed_mail(spark, folder), "text").where(F.col("guard") == "pass").select("msg_id")
+    guarded = K.with_guard(landed_texts(spark, folder), "text").where(F.col("guard") == "pass").select("msg_id").distinct()
     s1 = latest(spark, folder).where((F.col("model") == "stage1_v3") & F.col("score").isNotNull()).select("msg_id", "score")
     rows = guarded.join(s1, "msg_id")
     out = K.with_route(rows, F.col("score"))
