@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from mailrisk.operators import linear, sampling
+from mailrisk.operators import linear, sampling, terms
 from mailrisk.operators import models as ML
 
 
@@ -44,3 +44,11 @@ def test_each_model_is_at_its_least_loss(spark):
 def test_rows_of_one_class_need_no_steps():
     counts = np.array([[0.0, 3.0], [0.0, 2.0]])
     assert linear.fit_balanced(None, np.ones(2), counts, [-1, 0], 1.0).tolist() == [[0, 0], [0, 0], [np.inf, np.inf]]
+
+
+def test_texts_are_shuffled_instead_of_their_terms(spark):
+    docs = spark.createDataFrame([(1, "red fox red fox"), (2, None), (1, "fox")], "email_id long, text string")
+    counted = terms.text_ngrams(docs)
+    assert {tuple(r) for r in counted.collect()} == {(1, "red", 2), (1, "fox", 3), (1, "red fox", 2), (1, "fox red", 1)}
+    above_terms = terms.text_ngrams(docs)._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "HashAggregate" in above_terms and "Exchange" not in above_terms
