@@ -41,6 +41,20 @@ def test_each_model_is_at_its_least_loss(spark):
     assert sorted(r.margin for r in margins) == pytest.approx(sorted(x @ found[:-1, 0] + found[-1, 0]))
 
 
+def test_terms_that_go_together_need_few_steps(spark, monkeypatch):
+    # Made-up rows in which each term's weight hardly differs from that of its neighbours.
+    draw = np.random.default_rng(7)
+    x = np.cumsum(draw.normal(size=(3000, 60)), 1) / 20
+    label = (x @ draw.normal(size=60) + draw.normal(size=3000) > 0).astype(int)
+    rows = [(i % 5, int(y), [*range(60)], r.tolist()) for i, (y, r) in enumerate(zip(label, x))]
+    table = linear.packed(spark.createDataFrame(rows, "fold int, label int, idx array<int>, weight array<double>").coalesce(2)).localCheckpoint()
+    counts, losses, slopes = np.zeros((5, 2)), [], linear.slopes
+    np.add.at(counts, (np.arange(3000) % 5, label), 1)
+    monkeypatch.setattr(linear, "slopes", lambda *given: losses.append(slopes(*given)) or losses[-1])
+    linear.fit_balanced(table, (x * x).sum(0), counts, [-1], 5.0)
+    assert len(losses) < 30
+
+
 def test_rows_of_one_class_need_no_steps():
     counts = np.array([[0.0, 3.0], [0.0, 2.0]])
     assert linear.fit_balanced(None, np.ones(2), counts, [-1, 0], 1.0).tolist() == [[0, 0], [0, 0], [np.inf, np.inf]]
