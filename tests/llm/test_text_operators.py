@@ -90,6 +90,24 @@ def test_no_changed_passage_is_missed(spark):
     assert {row.doc_id for row in passages.repeated_passages(docs).collect()} == set(range(2000))
 
 
+def test_all_documents_with_a_like_passage_are_linked(spark):
+    # Made-up notices of 120 words, with another word changed in each letter.
+    letter = lambda i: " ".join([*(f"a{i}x{k}" for k in range(30)), *("changed" + str(i) if k == 10 + 12 * i else f"notice{k}" for k in range(120)), *(f"b{i}x{k}" for k in range(30))])
+    docs = spark.createDataFrame([(i, letter(i)) for i in range(8)], "doc_id long, text string")
+    found = {(row.doc_id, row.source_id) for row in passages.repeated_passages(docs).collect()}
+    assert found == {(i, j) for i in range(8) for j in range(8) if i != j}
+
+
+def test_passages_of_a_notice_in_very_many_letters(spark):
+    # Made-up letters around one notice; two of them also share a passage of their own.
+    notice = [f"notice{k}" for k in range(60)]
+    letter = lambda i: " ".join([*(f"a{i % 79}x{k}" for k in range(55)), *(f"c{i}x{k}" for k in range(9)), *notice, *(f"b{i}x{k}" for k in range(30))])
+    docs = spark.createDataFrame([(i, letter(i)) for i in range(80)], "doc_id long, text string")
+    found = {(row.doc_id, row.start, row.end, row.source_id) for row in passages.repeated_passages(docs).collect()}
+    assert {doc for doc, start, end, _ in found if start <= 64 and end >= 124} == set(range(80))
+    assert any(doc == 79 and source == 0 and start == 0 for doc, start, _, source in found)
+
+
 def test_lightly_edited_passage_is_found_beside_a_heavily_edited_one():
     words = np.arange(1, 801, dtype=np.uint64)
     edited = words.copy()
