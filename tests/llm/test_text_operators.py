@@ -121,6 +121,27 @@ def test_lightly_edited_passage_is_found_beside_a_heavily_edited_one():
         assert end - start >= 46 and len(x & y) >= 0.75 * len(x | y)
 
 
+def test_many_scattered_passages_of_long_texts_take_little_time():
+    # Made-up shingles: short passages, every two of them swapped and with others between.
+    a, between = np.random.default_rng(3).integers(1, 2**63, (2, 1200, 40)).astype(np.uint64)
+    b = np.concatenate([a.reshape(-1, 2, 40)[:, ::-1].reshape(-1, 40), between], 1).ravel()
+    began = time.process_time()
+    found = passages.common_passages(a.ravel(), b, 46, 75)
+    assert time.process_time() - began < 5
+    assert {(start // 80, first // 160) for start, _, first, _ in found} == {(k, k) for k in range(600)}
+
+
+def test_clips_are_alike_however_many_are_compared_at_once():
+    # Made-up shingles, some of them repeated: one clip, copies with more and more changes, and others.
+    random = np.random.default_rng(4)
+    rows = np.concatenate([np.tile(random.integers(0, 80, 90), (30, 1)), random.integers(100, 9000, (60, 90))]).astype(np.uint32)
+    changed = random.random(rows.shape) < np.arange(len(rows))[:, None] / 60
+    compare = passages.alike_clips(46, 75)([*(r.tobytes() for r in np.where(changed, random.integers(100, 9000, rows.shape), rows).astype(np.uint32)), b""])
+    together = compare(0, np.arange(1, 91))
+    assert together.tolist() == [bool(compare(0, np.array([k]))[0]) for k in range(1, 91)]
+    assert together[:3].all() and 3 < together.sum() < 30
+
+
 def test_cached_tokenizer_equals_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's A's 'S, don't!", None, "", "<|endoftext|>a<|endoftext|>", "é,É “a”b—c", "12,3a4 \x1ca\x1fb\xa0c", PROSE]
